@@ -19,11 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01").cast("date")
-
-
 def _day(c) -> Column:
-    return F.datediff(F.col(c) if isinstance(c, str) else c, EPOCH)
+    """Days since 1970-01-01."""
+    return F.unix_date(F.col(c) if isinstance(c, str) else c)
 
 
 def window_join(events: DataFrame, anchors: DataFrame, entity: str, event_date: str,

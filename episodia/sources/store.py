@@ -60,7 +60,10 @@ def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None
     output is kept and the staging folder is left for the operator to clear.
     """
     spark = df.sparkSession
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    # The staging folder starts with "_" so that readers of the parent
+    # folder (partition discovery included) never see partial output.
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
