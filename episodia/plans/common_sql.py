@@ -28,7 +28,7 @@ vd AS (
 )"""
 
 # Script-days of diabetes prescriptions with episode flags, and class episodes.
-SCRIPT_DAYS = VALID_DATES + """,
+SCRIPT_DAYS_BODY = """,
 di AS (SELECT DISTINCT * FROM drug_issue WHERE prodcodeid IN (SELECT prodcodeid FROM product_lookup)),
 subst AS (
   SELECT prodcodeid, 1 AS slot, drug_substance1 AS drugsubstance FROM product_lookup WHERE drug_substance1 IS NOT NULL
@@ -82,6 +82,7 @@ line AS (
   FROM ep1 WHERE druginstance = 1
 ),
 ep AS (SELECT ep1.*, line.drugline_all FROM ep1 JOIN line USING (patid, drugclass))"""
+SCRIPT_DAYS = VALID_DATES + SCRIPT_DAYS_BODY
 
 
 def _on(k: str) -> str:
@@ -89,7 +90,7 @@ def _on(k: str) -> str:
 
 
 # What each patient is on at every prescription date, by interval membership.
-DRUG_STATE = SCRIPT_DAYS + """,
+DRUG_STATE_BODY = """,
 days AS (SELECT DISTINCT patid, date FROM fl),
 st0 AS (
   SELECT d.patid, d.date, """ + ", ".join(_on(k) for k in CLASSES) + """,
@@ -104,9 +105,10 @@ st AS (
          CAST(date_diff('day', date, max(date) OVER (PARTITION BY patid)) AS INTEGER) AS timetolastpx
   FROM st0
 )"""
+DRUG_STATE = SCRIPT_DAYS + DRUG_STATE_BODY
 
 # Combination periods.
-COMBOS = DRUG_STATE + """,
+COMBOS_BODY = """,
 cs AS (
   SELECT *, lag(drugcombo) OVER w AS pc, lag(date) OVER w AS pd
   FROM st WINDOW w AS (PARTITION BY patid ORDER BY date)
@@ -136,6 +138,7 @@ combos AS (
          CAST(date_diff('day', prv, dcstartdate) AS INTEGER) AS timeprevcombo
   FROM ce2
 )"""
+COMBOS = DRUG_STATE + COMBOS_BODY
 
 # Newest version of every list, with codes trimmed.
 NEWEST_CODES = """
@@ -145,7 +148,7 @@ newest AS (
 )"""
 
 # Observations matching any list, with validity.
-CODE_MATCHES = VALID_DATES + "," + NEWEST_CODES + """,
+CODE_MATCHES_BODY = "," + NEWEST_CODES + """,
 matches AS (
   SELECT DISTINCT o.obsid, o.patid, o.medcodeid, n.list_name, n.category, o.obsdate, o.testvalue, o.numunitid,
          o.obstypeid,
@@ -155,3 +158,4 @@ matches AS (
   JOIN newest n ON CAST(o.medcodeid AS VARCHAR) = n.code
   JOIN vd ON vd.patid = o.patid
 )"""
+CODE_MATCHES = VALID_DATES + CODE_MATCHES_BODY
