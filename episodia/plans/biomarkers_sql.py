@@ -71,7 +71,7 @@ EGFR_SERIES_SQL = "WITH " + CLEAN + "\nSELECT * FROM egfr"
 ACR_SERIES_SQL = "WITH " + CLEAN + "\nSELECT * FROM acr"
 
 # Episodes with their combination context need the combination chain too.
-_CONTEXT = VALID_DATES + SCRIPT_DAYS_BODY + DRUG_STATE_BODY + COMBOS_BODY + CLEAN_BODY + """,
+BASELINE_TAIL = """,
 ctx AS (
   SELECT e.*, c.timeprevcombo, c.timetochange, c.timetoaddrem
   FROM ep e LEFT JOIN combos c ON c.patid = e.patid AND c.dcstartdate = e.dstartdate
@@ -94,6 +94,7 @@ base AS (
                         AND timeprevcombo < abs(diff))
 )"""
 
+_CONTEXT = VALID_DATES + SCRIPT_DAYS_BODY + DRUG_STATE_BODY + COMBOS_BODY + CLEAN_BODY + BASELINE_TAIL
 BASELINE_SQL_PREFIX = "WITH " + _CONTEXT
 
 BASELINE_NEAREST_MEASUREMENT_SQL = BASELINE_SQL_PREFIX + "\nSELECT * FROM base"

@@ -60,7 +60,7 @@ def list_codes(x: Extracts, list_name: str) -> DataFrame:
 def codelist_extract_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation in any code list, with list name, category and validity."""
     return code_matches(Extracts(spark, data_dir)).select(
-        "obsid", "patid", "list_name", "category", "obsdate", "testvalue", "numunitid", "valid")
+        "obsid", "patid", "list_name", "category", "obsdate", "testvalue", "numunitid", "valid").distinct()
 
 
 def codelist_overlap(x: Extracts, list_a: str = "smoking", list_b: str = "qrisk2_smoking") -> DataFrame:

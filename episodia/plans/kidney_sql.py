@@ -4,7 +4,7 @@ from episodia.plans.biomarkers_sql import CLEAN_BODY
 from episodia.plans.common_sql import SCRIPT_DAYS_BODY, VALID_DATES
 from episodia.plans.events_sql import EVENTS_BODY
 
-_STAGES = """,
+STAGES = """,
 staged AS (
   SELECT patid, date, CASE WHEN testvalue >= 90 THEN 'stage_1' WHEN testvalue >= 60 THEN 'stage_2'
                            WHEN testvalue >= 45 THEN 'stage_3a' WHEN testvalue >= 30 THEN 'stage_3b'
@@ -50,15 +50,10 @@ onsets AS (
   FROM raw_onsets
 )"""
 
-def _kidney() -> str:
-    # The event chain repeats the code-match CTEs already in the biomarker
-    # chain; keep the part after them.
-    events_tail = EVENTS_BODY.split("),\nicd AS (", 1)[1]
-    scripts_tail = SCRIPT_DAYS_BODY
-    return VALID_DATES + CLEAN_BODY + scripts_tail + ",\nicd AS (" + events_tail + _STAGES
-
-
-KIDNEY = _kidney()
+# The event chain after its code-match and script-day parts, which the
+# biomarker chain already holds.
+EVENTS_TAIL = ",\nicd AS (" + EVENTS_BODY.split("),\nicd AS (", 1)[1]
+KIDNEY = VALID_DATES + CLEAN_BODY + SCRIPT_DAYS_BODY + EVENTS_TAIL + STAGES
 
 EGFR_STAGE_RUNS_SQL = "WITH " + KIDNEY + "\nSELECT * FROM runs"
 CONFIRMED_CKD_RUNS_SQL = "WITH " + KIDNEY + "\nSELECT * FROM confirmed"
