@@ -57,8 +57,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Read a landing folder of one extract as a file stream, oldest files first."""
+    """Read a landing folder of one extract as a file stream, oldest files first.
+
+    Files are picked up at any depth below ``folder`` (deliveries usually
+    land in sub-folders) and no partition columns are inferred from folder
+    names, so the rows have exactly the declared schema.
+    """
     return (spark.readStream.schema(SCHEMAS[name])
             .option("maxFilesPerTrigger", max_files)
             .option("latestFirst", "false")
+            .option("recursiveFileLookup", "true")
             .parquet(folder))
