@@ -69,6 +69,7 @@ def townsend_score(x: Extracts) -> DataFrame:
         medians = (x.lookup("area").filter(F.col("imd2015_10").isNotNull() & F.col("tds_2011").isNotNull())
                    .groupBy("imd2015_10").agg(F.bround(F.median("tds_2011"), 3).alias("tds_2011")))
         return (x.table("linkage").select("patid", "imd2015_10")
+                # One row per deprivation decile: at most ten rows.
                 .join(F.broadcast(medians), "imd2015_10")
                 .select("patid", "imd2015_10", "tds_2011"))
     return x.derived("townsend", build)

@@ -43,7 +43,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Lookup tables that do not grow with the number of patients.  They are the
 # only candidates for broadcasting, and even then only after a size check
-# (see ``operators.lookup.broadcast_checked``).
+# (see ``Extracts.lookup``).
 FIXED_TABLES = {"practice", "product_lookup", "substance_class", "common_dose", "codelist", "area"}
 
 
