@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from episodia.functions.clinical import BIOMARKER_LIMITS, BIOMARKERS, UNIT_REQUIRED, convert_units, egfr_ckd_epi_2021
 from episodia.functions.dates import years_between
+from episodia.operators.features import mean_on_or_after
 from episodia.operators.windows import pick_first, window_join
 from episodia.plans.codes import code_matches
 from episodia.plans.patients import estimated_birth_date, registration
@@ -138,8 +139,7 @@ def height_post_start(x: Extracts) -> DataFrame:
     def build():
         heights = clean_series(x).filter(F.col("biomarker") == "height").select("patid", "date", "testvalue")
         episodes = class_episodes(x).select(*EP)
-        return (episodes.join(heights, "patid").filter(F.col("date") >= F.col("dstartdate"))
-                .groupBy(*EP).agg(F.avg("testvalue").alias("height")))
+        return mean_on_or_after(heights, episodes, EP, "testvalue", "height")
     return x.derived("height_post_start", build)
 
 
