@@ -64,8 +64,9 @@ def hba1c_monthly_stream(spark: SparkSession, landing: str, codes: DataFrame, va
         session = batch.sparkSession
         batch_path = f"{store_folder.rstrip('/')}/batch={batch_id}"
         if not is_complete(session, batch_path):
-            write_atomic(clean_hba1c(batch, codes, valid_dates, lower, upper, units), batch_path,
-                         partition_by=["month"])
+            # Rebalanced by month: about one file per month of the batch, large months split.
+            cleaned = clean_hba1c(batch, codes, valid_dates, lower, upper, units).hint("rebalance", "month")
+            write_atomic(cleaned, batch_path, partition_by=["month"])
         touched = session.read.parquet(batch_path).select("month").distinct()
         store = session.read.parquet(store_folder)
         readings = store.join(F.broadcast(touched), "month", "left_semi")
