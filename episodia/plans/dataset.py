@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from episodia import CLASSES
 from episodia.functions.dates import years_between
+from episodia.operators.scores import RangeRule, gate, score
 from episodia.plans.biomarkers import baseline_picks, baseline_wide, egfr_series, episode_context, response_wide
 from episodia.plans.cohort import clean_diabetes_scripts, diabetes_code_cohort, earliest_diagnosis, t1t2_cohort
 from episodia.plans.events import MED_LISTS, comorbidity_wide, med_features
@@ -140,6 +141,55 @@ def first_instance_dataset(x: Extracts) -> DataFrame:
     return x.stored("first_instance_dataset", build, sort_by=EP)
 
 
+# Blood-pressure medication lists and prior cardiovascular disease concepts used as score inputs.
+BP_MED_LISTS = ["ace_inhibitors", "beta_blockers", "calcium_channel_blockers", "thiazide_diuretics"]
+CVD_CONCEPTS = ["myocardialinfarction", "angina", "stroke"]
+BP_MED_DAYS = 28
+# Input ranges the scores are valid for (outside them the score is nulled):
+# heart failure: cholesterol/HDL missing or 1-11, HbA1c 40-150, SBP missing or 70-210, age 25-84, BMI >= 20;
+# cardiovascular: cholesterol/HDL missing or 1-12, SBP missing or 70-210, age 25-84, BMI >= 20.
+HF_GATES = [RangeRule("cholhdl_ratio", 1, 11, True), RangeRule("prehba1c", 40, 150),
+            RangeRule("presbp", 70, 210, True), RangeRule("age_at_start", 25, 84), RangeRule("prebmi", 20)]
+CVD_GATES = [RangeRule("cholhdl_ratio", 1, 12, True), RangeRule("presbp", 70, 210, True),
+             RangeRule("age_at_start", 25, 84), RangeRule("prebmi", 20)]
+# Scores computed: (model, horizon in years, score column, linear-predictor column, gates).
+SCORES = [("qdiabeteshf", 5, "qdiabeteshf_5yr_score", "qdiabeteshf_lin_predictor", HF_GATES),
+          ("qrisk2", 5, "qrisk2_5yr_score", None, CVD_GATES),
+          ("qrisk2", 10, "qrisk2_10yr_score", "qrisk2_lin_predictor", CVD_GATES)]
+
+
+def score_inputs(dataset: DataFrame) -> DataFrame:
+    """Prior cardiovascular disease and current blood-pressure medication flags on the dataset rows.
+
+    Blood-pressure medication: issues of the listed classes before start on
+    more than one date, the latest no later than 28 days after start.
+    """
+    earliest = F.least(*[F.col(f"predrug_earliest_{m}") for m in BP_MED_LISTS])
+    latest = F.greatest(*[F.col(f"predrug_latest_{m}") for m in BP_MED_LISTS])
+    bp = (earliest.isNotNull() & latest.isNotNull() & (F.datediff(latest, "dstartdate") <= BP_MED_DAYS)
+          & (earliest != latest))
+    cvd = reduce(lambda a, b: a | b, [F.col(f"predrug_{c}") == 1 for c in CVD_CONCEPTS])
+    return dataset.withColumns({"bp_meds": F.when(bp, 1).otherwise(0), "cvd": cvd.cast("int"),
+                                "type1": F.lit(0), "type2": F.lit(1)})
+
+
+def risk_scores(x: Extracts, coefficients: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Five-year heart-failure and five- and ten-year cardiovascular risk per first episode, range-gated.
+
+    ``coefficients`` and ``baselines`` describe the models by sex (see
+    ``operators.scores``); their terms may use any dataset column plus
+    ``bp_meds``, ``cvd``, ``type1`` and ``type2``.
+    """
+    rows = score_inputs(first_instance_dataset(x))
+    outputs = []
+    for model, years, out, lp, rules in SCORES:
+        rows = score(rows, coefficients, baselines, model, years, "sex", out, lp)
+        gated = [out] + ([lp] if lp else [])
+        rows = gate(rows, gated, rules)
+        outputs += gated
+    return rows.select(*EP, *outputs)
+
+
 def cohort_drug_periods(x: Extracts, out_folder: str | None = None, stamp: str | None = None) -> DataFrame:
     """Every class period of cohort patients, published to a run-stamped Parquet folder."""
     rows = (class_episodes(x).join(diabetes_code_cohort(x), "patid", "left_semi")
