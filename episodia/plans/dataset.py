@@ -126,18 +126,18 @@ def first_instance_dataset(x: Extracts) -> DataFrame:
         baseline = baseline_wide(x).drop("druginstance", "timetochange", "timetoaddrem", "multi_drug_start",
                                          "timeprevcombo")
         disc = discontinuation(x).drop("timeondrug", "nextremdrug", "timetolastpx")
-        merged = (base
-                  .join(baseline, EP, "left")
-                  .join(response_wide(x), EP, "left")
-                  .join(comorbidity_wide(x), EP, "left")
-                  .join(stage_at_start(x), EP, "left")
-                  .join(med_wide(x), EP, "left")
-                  .join(latest_category(x), EP, "left")
-                  .join(graded_category(x), EP, "left")
-                  .join(disc, EP, "left")
-                  .join(risk_model_inputs(x), EP, "left")
-                  .join(death_causes(x), "patid", "left"))
-        return merged.withColumn("dstartdate_dm_dur_all", years_between("dstartdate", "dm_diag_date_all"))
+        features = [baseline, response_wide(x), comorbidity_wide(x), stage_at_start(x), med_wide(x),
+                    latest_category(x), graded_category(x), disc, risk_model_inputs(x)]
+        deaths = death_causes(x)
+        # The one patient-keyed table joins while rows are still narrow; every
+        # later join is on the episode key, so the wide row is never reshuffled.
+        merged = base.join(deaths, "patid", "left")
+        for f in features:
+            merged = merged.join(f, EP, "left")
+        order = (base.columns + [c for f in features for c in f.columns if c not in EP]
+                 + [c for c in deaths.columns if c != "patid"])
+        return (merged.select(*order)
+                .withColumn("dstartdate_dm_dur_all", years_between("dstartdate", "dm_diag_date_all")))
     return x.stored("first_instance_dataset", build, sort_by=EP)
 
 
