@@ -95,7 +95,10 @@ def verdicts(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     broken = F.array_compact(F.array(*[F.when(~_within(r), F.lit(r.name)) for r in rules]))
     judged = found.select("*", base_failed.alias("base_failed"), broken.alias("broken_rules"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0))
+    # The row number is never below 0.  It keeps a filter on the verdict above this projection; pushed below, the filter would
+    # repeat the measures' expressions many times over.
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken_rules") == 0) & (
+        F.monotonically_increasing_id() >= 0))
 
 
 def keep_by_rules(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
