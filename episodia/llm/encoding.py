@@ -25,7 +25,7 @@ WORDWISE = {
          "behavior": "Removed", "invert": True},
         {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
 # The same pattern for texts of the characters in PLAIN: ASCII and Latin letters, without fractions and powers.
-WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+WORD = re.compile(r"[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)|\d|(?:[^\s\w]|_)+")
 PLAIN = re.compile(r"[\t-\r -~¡-±´-¸º»¿-ɏ]*")
 CACHED_WORDS = 500_000
 
@@ -40,21 +40,21 @@ class Encoder:
         self.words.normalizer = normalizers.Sequence([])  # words come normalised
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        if not self.wordwise or not (text.isascii() or PLAIN.fullmatch(text)) or any(t in text for t in self.added):
-            return self._ids(self.whole.encode(text, add_special_tokens=False))
-        words = WORD.findall(text.lower())
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        words = [WORD.findall(t.lower()) if self._is_plain(t) else None for t in texts]
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            new = list({w for w in words if w not in known})
-            found = dict(zip(new, map(self._ids, self.words.encode_batch_fast(new, add_special_tokens=False))))
-            if len(known) + len(found) <= CACHED_WORDS:
-                known.update(found)
-                return b"".join([known[w] for w in words])
-            return b"".join([known.get(w) or found[w] for w in words])
+        new = list(set().union(*filter(None, words)).difference(known))
+        known.update(zip(new, map(self._ids, self.words.encode_batch_fast(new, add_special_tokens=False))))
+        found = [self._ids(self.whole.encode(t, add_special_tokens=False)) if w is None
+                 else b"".join(map(known.__getitem__, w)) for t, w in zip(texts, words)]
+        if len(known) > CACHED_WORDS:
+            for word in new:
+                del known[word]
+        return found
+
+    def _is_plain(self, text: str) -> bool:
+        return self.wordwise and bool(text.isascii() or PLAIN.fullmatch(text)) and not any(t in text for t in self.added)
 
     @staticmethod
     def _ids(encoding) -> bytes:

@@ -112,14 +112,16 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, end_id:
                                ["sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids"])
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0), batch.column(1)):
-            ids = encode(text.as_py() or "") + end
-            piece = Piece(doc_id.as_py(), 0, ids, len(ids) // 4)
-            while piece.length >= size:
-                head, piece = piece.cut(size)
-                packer.full.append([head])
-            if piece.length:
-                packer.add(piece)
+        for at in range(0, batch.num_rows, 200):
+            some = batch.slice(at, 200)
+            texts = encode([text or "" for text in some.column(1).to_pylist()])
+            for doc_id, ids in zip(some.column(0).to_pylist(), texts):
+                piece = Piece(doc_id, 0, ids + end, len(ids) // 4 + 1)
+                while piece.length >= size:
+                    head, piece = piece.cut(size)
+                    packer.full.append([head])
+                if piece.length:
+                    packer.add(piece)
             if len(packer.full) >= 256:
                 yield closed()
     packer.finish()

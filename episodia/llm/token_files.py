@@ -35,9 +35,9 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
     encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
     part, start = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            some = batch.slice(at, 500)
-            ids = [encode(text or "") + end for text in some.column(1).to_pylist()]
+        for at in range(0, batch.num_rows, 200):
+            some = batch.slice(at, 200)
+            ids = [i + end for i in encode([text or "" for text in some.column(1).to_pylist()])]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
@@ -67,14 +67,15 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
 def read_tokens(spark: SparkSession, path: str, first: int | None = None, last: int | None = None) -> DataFrame:
     """Documents from ``first`` to ``last`` with ``start``, the number of ids of all documents before each."""
     rows = spark.read.schema(SCHEMA).parquet(path)
-    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))  # one row for each written part
+    parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     if first is not None:
         rows = rows.where(F.col("doc_id") >= first)
     if last is not None:
         rows = rows.where(F.col("doc_id") <= last)
-    return rows.join(parts, "part").select(
+    # One row for each written part, thus no more than the tasks that wrote them.
+    return rows.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
