@@ -21,9 +21,7 @@ from episodia.sources import Extracts
 
 def practice_codes(x: Extracts) -> DataFrame:
     """Newest version of every list, as numeric practice codes (small)."""
-    return x.derived("practice_codes", lambda: x.small(
-        "practice_codes",
-        numeric_codes(newest_version(x.table("codelist")))
+    return x.derived("practice_codes", lambda: (numeric_codes(newest_version(x.table("codelist")))
         .select("list_name", "category", F.col("code_id").alias("medcodeid")).distinct()))
 
 

@@ -44,8 +44,9 @@ HES_TO_5CAT = {1: 0, 2: 2, 3: 2, 4: 2, 5: 1, 6: 1, 7: 1, 8: 1, 9: 3, 11: 3, 10:
 def ethnicity_modal(x: Extracts) -> DataFrame:
     """Most frequent practice ethnicity category per patient (not-stated codes ignored)."""
     def build():
-        codes = x.small("ethnicity_codes", numeric_codes(newest_version(x.table("codelist"), ["ethnicity_5cat"]))
-                        .select(F.col("code_id").alias("medcodeid"), F.col("category").cast("int").alias("cat")))
+        codes = (numeric_codes(newest_version(x.table("codelist"), ["ethnicity_5cat"]))
+                        .select(F.col("code_id").alias("medcodeid"), F.col("category").cast("int").alias("cat"))
+                 .distinct())  # a code may be listed twice, apart from white space
         records = (x.table("observation").join(codes.select("medcodeid"), "medcodeid", "left_semi").distinct()
                    .join(codes, "medcodeid")
                    .filter(F.col("cat").isNotNull() & (F.col("cat") != NOT_STATED_ETHNICITY)))
@@ -81,7 +82,7 @@ def diabetes_code_cohort(x: Extracts) -> DataFrame:
     """Acceptable patients with a usable diabetes code and no exclusion code at any date."""
     def build():
         included = valid_matches(x, ["diabetes"]).select("patid").distinct()
-        excl_codes = x.small("exclusion_codes", numeric_codes(newest_version(x.table("codelist"), ["exclusion_diabetes"]))
+        excl_codes = (numeric_codes(newest_version(x.table("codelist"), ["exclusion_diabetes"]))
                              .select(F.col("code_id").alias("medcodeid")).distinct())
         excluded = x.table("observation").select("patid", "medcodeid").join(excl_codes, "medcodeid").select("patid")
         return (acceptable_patients(x).join(included, "patid", "left_semi")
@@ -210,6 +211,18 @@ def diabetes_type(x: Extracts) -> DataFrame:
 
 # -- profile ---------------------------------------------------------------------
 
+def diagnosis_source() -> Column:
+    """Number of the first source whose date is the diagnosis date."""
+    return F.coalesce(*[F.when(F.col(s) == F.col("dm_diag_date_all"), F.lit(i + 1))
+                        for i, s in enumerate(DIAG_SOURCES)]).cast("int")
+
+
+def near_registration() -> Column:
+    """Whether diagnosis falls into the first weeks of registration, when old diagnoses are often entered."""
+    return ((F.col("dm_diag_date_all") >= F.col("regstartdate"))
+            & (F.datediff("dm_diag_date_all", "regstartdate") < NEAR_REGISTRATION_DAYS))
+
+
 def cohort_profile(x: Extracts) -> DataFrame:
     """Demographics, record end, death, linkage eligibility and diagnosis source per cohort patient."""
     def build():
@@ -218,16 +231,12 @@ def cohort_profile(x: Extracts) -> DataFrame:
         vd = valid_date_lookup(x).select("patid", "end_date", "death_date")
         link = x.table("linkage").select("patid", F.lit(1).alias("_linked"), "n_patid_hes")
         diag = earliest_diagnosis(x)
-        source = F.coalesce(*[F.when(F.col(s) == F.col("dm_diag_date_all"), F.lit(i + 1))
-                              for i, s in enumerate(DIAG_SOURCES)])
-        flag = ((F.col("dm_diag_date_all") >= F.col("regstartdate"))
-                & (F.datediff("dm_diag_date_all", "regstartdate") < NEAR_REGISTRATION_DAYS))
         return (diabetes_code_cohort(x).join(reg, "patid", "left").join(region, "pracid", "left")
                 .join(vd, "patid", "left").join(link, "patid", "left").join(diag, "patid", "left")
                 .select("patid", "gender", "yob", "pracid", "region", "regstartdate", "end_date", "death_date",
                         F.when(F.col("_linked").isNotNull() & (F.col("n_patid_hes") <= MAX_SHARED_HES_LINKS), 1)
                         .otherwise(0).cast("int").alias("with_hes"),
-                        source.cast("int").alias("diag_source"), flag.alias("dm_diag_flag")))
+                        diagnosis_source().alias("diag_source"), near_registration().alias("dm_diag_flag")))
     return x.derived("cohort_profile", build)
 
 
@@ -237,11 +246,14 @@ def t1t2_cohort(x: Extracts) -> DataFrame:
         profile = cohort_profile(x)
         typed = diabetes_type(x).select("patid", "diabetes_type", "dm_diag_date_all", "dm_diag_age_all",
                                         "dm_diag_before_reg", "ins_in_1_year", "current_oha", "has_insulin",
-                                        "type1_code_count", "type2_code_count")
+                                        "type1_code_count", "type2_code_count", *DIAG_SOURCES)
         dob = estimated_birth_date(x).select("patid", "dob")
         return (typed.join(profile, "patid").join(dob, "patid", "left")
                 .join(ethnicity_table(x), "patid", "left")
-                .join(townsend_score(x).select("patid", "imd2015_10", "tds_2011"), "patid", "left"))
+                .join(townsend_score(x).select("patid", "imd2015_10", "tds_2011"), "patid", "left")
+                # Source and flag belong to the date that fits the patient's type.
+                .withColumns({"diag_source": diagnosis_source(), "dm_diag_flag": near_registration()})
+                .drop(*DIAG_SOURCES))
     return assert_unique(x.stored("t1t2_cohort", build, sort_by=["patid"]), ["patid"], "t1t2_cohort")
 
 

@@ -4,7 +4,7 @@ from episodia.plans.biomarkers_sql import CLEAN_BODY
 from episodia.plans.common_sql import NEWEST_CODES, VALID_DATES
 
 ETHNICITY_MODAL_SQL = "WITH " + NEWEST_CODES + """,
-codes AS (SELECT code, CAST(category AS INTEGER) AS cat FROM newest WHERE list_name = 'ethnicity_5cat'),
+codes AS (SELECT DISTINCT trim(code) AS code, CAST(category AS INTEGER) AS cat FROM newest WHERE list_name = 'ethnicity_5cat'),
 rec AS (
   SELECT o.patid, o.obsdate, c.cat
   FROM (SELECT DISTINCT * FROM observation) o JOIN codes c ON CAST(o.medcodeid AS VARCHAR) = c.code

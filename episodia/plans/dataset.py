@@ -28,7 +28,7 @@ from episodia.plans.prescriptions import class_episodes, drug_state
 from episodia.plans.smoking import graded_category, latest_category
 from episodia.session import work_dir
 from episodia.sources import Extracts
-from episodia.sources.publish import publish
+from episodia.sources.publish import export
 
 EP = ["patid", "dstartdate", "drugclass"]
 MIN_DAYS_AFTER_REGISTRATION = 91
@@ -123,6 +123,8 @@ def first_instance_dataset(x: Extracts) -> DataFrame:
     def build():
         cohort_eps = analysis_cohort_episodes(x).drop("dstopdate", "timeondrug", "drugline_all")
         base = first_instance_episodes(x).join(cohort_eps, EP)
+        # Duration counts from the diagnosis as recorded, also where the date itself is masked.
+        recorded = t1t2_cohort(x).select("patid", F.col("dm_diag_date_all").alias("_diagnosed"))
         baseline = baseline_wide(x).drop("druginstance", "timetochange", "timetoaddrem", "multi_drug_start",
                                          "timeprevcombo")
         disc = discontinuation(x).drop("timeondrug", "nextremdrug", "timetolastpx")
@@ -131,13 +133,12 @@ def first_instance_dataset(x: Extracts) -> DataFrame:
         deaths = death_causes(x)
         # The one patient-keyed table joins while rows are still narrow; every
         # later join is on the episode key, so the wide row is never reshuffled.
-        merged = base.join(deaths, "patid", "left")
+        merged = base.join(deaths, "patid", "left").join(recorded, "patid", "left")
         for f in features:
             merged = merged.join(f, EP, "left")
         order = (base.columns + [c for f in features for c in f.columns if c not in EP]
                  + [c for c in deaths.columns if c != "patid"])
-        return (merged.select(*order)
-                .withColumn("dstartdate_dm_dur_all", years_between("dstartdate", "dm_diag_date_all")))
+        return merged.select(*order, years_between("dstartdate", "_diagnosed").alias("dstartdate_dm_dur_all"))
     return x.stored("first_instance_dataset", build, sort_by=EP)
 
 
@@ -195,7 +196,7 @@ def cohort_drug_periods(x: Extracts, out_folder: str | None = None, stamp: str |
     rows = (class_episodes(x).join(diabetes_code_cohort(x), "patid", "left_semi")
             .select("patid", "drugclass", "dstartdate", "dstopdate"))
     folder = out_folder or f"{export_root(x)}/cohort_drug_periods/run={stamp or run_stamp()}"
-    return publish(rows, folder)
+    return export(rows, folder)
 
 
 def dataset_export(x: Extracts, out_folder: str | None = None, stamp: str | None = None) -> DataFrame:
@@ -205,7 +206,7 @@ def dataset_export(x: Extracts, out_folder: str | None = None, stamp: str | None
         F.when(F.col("patid") < SPLIT_PATID, "a").otherwise("b").alias("part"),
         "drugclass", "dstartdate", "dstopdate", "timeondrug", "drugline_all", "age_at_start")
     folder = out_folder or f"{export_root(x)}/dataset_export/run={stamp or run_stamp()}"
-    written = publish(rows, folder, partition_by=["part"])
+    written = export(rows, folder, partition_by=["part"])
     return written.select("patid", "part", "drugclass", "dstartdate", "dstopdate", "timeondrug", "drugline_all",
                           "age_at_start")
 

@@ -46,7 +46,7 @@ def icd10_codes(x: Extracts, concepts: list[str]) -> DataFrame:
     codes = (newest_version(x.table("codelist"), names)
              .select(F.regexp_replace("list_name", "_icd10$", "").alias("concept"),
                      F.upper("code").alias("code")).distinct())
-    return x.small("icd10_codes", codes)
+    return (codes)
 
 
 def hospital_events(x: Extracts, concepts: list[str], primary: list[str]) -> DataFrame:
@@ -79,8 +79,7 @@ def concept_events(x: Extracts) -> DataFrame:
 
 def product_list_issues(x: Extracts, lists: list[str], usable_only: bool = True) -> DataFrame:
     """Issue days (patid, list_name, date) of products in product-code lists."""
-    codes = x.small("product_codes_" + "_".join(sorted(lists)),
-                    numeric_codes(newest_version(x.table("codelist"), lists))
+    codes = (numeric_codes(newest_version(x.table("codelist"), lists))
                     .select("list_name", F.col("code_id").alias("prodcodeid")).distinct())
     issues = (x.table("drug_issue").select("patid", "prodcodeid", "issuedate")
               .filter(F.col("issuedate").isNotNull())

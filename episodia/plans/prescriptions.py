@@ -61,8 +61,7 @@ def _positive(c: str):
 
 
 def _script_days(x: Extracts, check: Observation | None = None) -> DataFrame:
-    classified = x.small("classified_substances",
-                         product_substances(x).filter(F.col("drugclass").isNotNull())
+    classified = (product_substances(x).filter(F.col("drugclass").isNotNull())
                          .select("prodcodeid", "drugsubstance", "drugclass"))
     dose = x.lookup("common_dose").select("dosageid", "daily_dose")
     issues = diabetes_issues(x)
@@ -147,7 +146,7 @@ def unmatched_substance_report_query(spark: SparkSession, data_dir: str) -> Data
     """Substances without a drug class, with the products and prescriptions carrying them."""
     x = Extracts(spark, data_dir)
     unmatched = product_substances(x).filter(F.col("drugclass").isNull()).select("drugsubstance", "prodcodeid").distinct()
-    pairs = x.small("unmatched_pairs", unmatched)
+    pairs = (unmatched)
     products = pairs.groupBy("drugsubstance").agg(F.count_distinct("prodcodeid").alias("n_products"))
     # Count distinct issue rows per product first, then attach substances.
     per_product = (x.table("drug_issue").join(pairs.select("prodcodeid").distinct(), "prodcodeid", "left_semi")

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from episodia.session import work_dir
 from episodia.sources.store import fingerprint, materialise
 from episodia.sources.tables import FIXED_TABLES, SCHEMAS, read_table, table_path
 
-# A fixed lookup is broadcast only while it stays below this many rows; a
-# larger one is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+
+def parameters(build) -> str:
+    """The plain values that a build function takes from the call around it, such as a window in days."""
+    cells = zip(build.__code__.co_freevars, build.__closure__ or ())
+    plain = {n: c.cell_contents for n, c in cells if isinstance(c.cell_contents, (int, float, str, tuple, list))}
+    return "".join(f"-{n}={v}" for n, v in sorted(plain.items()))
+
+
+def code_version() -> str:
+    """Digest of the package's job code, so that tables of earlier code are not taken for current ones."""
+    digest = hashlib.sha1()
+    for path in sorted(Path(__file__).parents[1].glob("*/*.py")):
+        if path.parent.name in ("functions", "operators", "plans", "sources"):
+            digest.update(path.read_bytes())
+    return digest.hexdigest()
 
 
 class Extracts:
@@ -30,26 +44,20 @@ class Extracts:
         self._memo: dict[str, DataFrame] = {}
         self._store_root = store_root
         self._key: str | None = None
-        self._sizes: dict[str, int] = {}
 
     # -- sources -----------------------------------------------------------
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def lookup(self, name: str) -> DataFrame:
-        """A fixed lookup table, broadcast when its checked size allows."""
+        """A fixed lookup table; the planner broadcasts it if its size in bytes allows."""
         if name not in FIXED_TABLES:
-            raise ValueError(f"{name} grows with the data and is never broadcast")
-        return self.small(name, self.table(name))
-
-    def small(self, label: str, df: DataFrame) -> DataFrame:
-        """Broadcast ``df`` after checking its row count; else leave it to the planner."""
-        if label not in self._sizes:
-            self._sizes[label] = df.count()
-        return F.broadcast(df) if self._sizes[label] <= BROADCAST_MAX_ROWS else df
+            raise ValueError(f"{name} grows with the data and is no lookup")
+        return self.table(name)
 
     # -- derived -----------------------------------------------------------
     def derived(self, name: str, build) -> DataFrame:
+        name += parameters(build)
         if name not in self._memo:
             self._memo[name] = build()
         return self._memo[name]
@@ -58,7 +66,7 @@ class Extracts:
     def key(self) -> str:
         if self._key is None:
             paths = [table_path(self.data_dir, n) for n in sorted(SCHEMAS)]
-            self._key = fingerprint(self.spark, paths, extra=self.data_dir)
+            self._key = fingerprint(self.spark, paths, extra=self.data_dir + code_version())
         return self._key
 
     def store_path(self, name: str) -> str:
@@ -68,8 +76,10 @@ class Extracts:
     def stored(self, name: str, build, layout_key: str | None = "patid",
                sort_by: list[str] | None = None) -> DataFrame:
         """Written intermediate table ``name`` (built on first use)."""
+        name += parameters(build)
         if name not in self._memo:
-            self._memo[name] = materialise(self.spark, self.store_path(name), build,
+            path = self.store_path(hashlib.sha1(name.encode()).hexdigest()[:12] if "=" in name else name)
+            self._memo[name] = materialise(self.spark, path, build,
                                            layout_key=layout_key, sort_by=sort_by)
         return self._memo[name]
 

@@ -54,12 +54,9 @@ def split_load(raw: DataFrame, key: str, required: list[str], known: DataFrame,
 def write_load(spark: SparkSession, folder: str, tagged: DataFrame, columns: list[str],
                sort_by: list[str]) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows (laid out by patid) and the quarantine; return both as read back."""
-    quarantine = materialise(spark, f"{folder}/quarantine",
-                             lambda: tagged.filter(F.col("reason").isNotNull()), layout_key=None)
-    accepted = materialise(spark, f"{folder}/accepted",
-                           lambda: tagged.filter(F.col("reason").isNull()).select(*columns),
-                           layout_key="patid", sort_by=sort_by)
-    return accepted, quarantine
+    # One table for both, so the input is read and checked once.
+    rows = materialise(spark, f"{folder}/checked", lambda: tagged, layout_key="patid", sort_by=sort_by)
+    return rows.filter(F.col("reason").isNull()).select(*columns), rows.filter(F.col("reason").isNotNull())
 
 
 OBSERVATION_COLUMNS = ["obsid", "patid", "medcodeid", "obsdate", "enterdate", "testvalue", "numunitid", "obstypeid"]
@@ -81,9 +78,14 @@ def load_drug_issue(x: Extracts, folder: str) -> tuple[DataFrame, DataFrame]:
     return write_load(x.spark, folder, tagged, DRUG_ISSUE_COLUMNS, ["patid", "issuedate"])
 
 
+def trimmed(column: str) -> Column:
+    """Without white space of any kind at either end."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
 def normalise_diagnoses(df: DataFrame) -> DataFrame:
     """Trim and upper-case diagnosis codes, trim admission methods (idempotent)."""
-    return df.withColumns({"icd": F.upper(F.trim("icd")), "admimeth": F.trim("admimeth")})
+    return df.withColumns({"icd": F.upper(trimmed("icd")), "admimeth": trimmed("admimeth")})
 
 
 def load_hospital_diagnosis(x: Extracts, folder: str) -> tuple[DataFrame, DataFrame]:

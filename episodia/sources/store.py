@@ -73,8 +73,14 @@ def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None
     parent = dst.getParent()
     if parent is not None and not fs.exists(parent):
         fs.mkdirs(parent)
-    if not fs.exists(dst):
-        fs.rename(src, dst)
+    if is_complete(spark, path):
+        return path
+    if fs.exists(dst):  # what a stopped copy left; set aside, as readers must not see it
+        _, aside = _jvm_fs(spark, f"{path.rstrip('/').rpartition('/')[0]}/_incomplete-{name}-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(dst, aside):
+            raise OSError(f"{path} is incomplete and cannot be set aside")
+    if not fs.rename(src, dst) and not is_complete(spark, path):
+        raise OSError(f"{staging} could not be renamed to {path}")
     return path
 
 
@@ -94,4 +100,6 @@ def materialise(spark: SparkSession, path: str, build, layout_key: str | None =
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         write_atomic(df, path)
+    if not is_complete(spark, path):
+        raise OSError(f"{path} is incomplete")
     return spark.read.parquet(path)

@@ -31,7 +31,7 @@ def clean_hba1c(rows: DataFrame, codes: DataFrame, valid_dates: DataFrame, lower
                 units: list[int]) -> DataFrame:
     """Observation rows of HbA1c codes that pass the gates, with converted ``value`` and ``month``."""
     value = convert_units(F.lit("hba1c"), F.col("testvalue"), F.col("numunitid"))
-    return (rows.join(F.broadcast(codes), "medcodeid", "left_semi")
+    return (rows.join(codes, "medcodeid", "left_semi")
             .filter(F.col("testvalue").isNotNull())
             .withColumn("value", value)
             .filter(F.col("value").between(lower, upper)
@@ -63,13 +63,16 @@ def hba1c_monthly_stream(spark: SparkSession, landing: str, codes: DataFrame, va
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         batch_path = f"{store_folder.rstrip('/')}/batch={batch_id}"
+        cleaned = clean_hba1c(batch, codes, valid_dates, lower, upper, units)
         if not is_complete(session, batch_path):
             # Rebalanced by month: about one file per month of the batch, large months split.
-            cleaned = clean_hba1c(batch, codes, valid_dates, lower, upper, units).hint("rebalance", "month")
-            write_atomic(cleaned, batch_path, partition_by=["month"])
-        touched = session.read.parquet(batch_path).select("month").distinct()
-        store = session.read.parquet(store_folder)
-        readings = store.join(F.broadcast(touched), "month", "left_semi")
+            write_atomic(cleaned.hint("rebalance", "month"), batch_path, partition_by=["month"])
+        # A batch without readings leaves no file to take a schema from.
+        touched = session.read.schema(cleaned.schema).parquet(batch_path).select("month").distinct()
+        if touched.isEmpty() and read_current(session, result_folder) is not None:
+            return
+        store = session.read.schema(cleaned.schema).parquet(store_folder)
+        readings = store.join(touched, "month", "left_semi")
         replace_by_key(session, result_folder, monthly_summary(readings, regions), ["region", "month"])
 
     stream = read_stream(spark, landing, "observation", files_per_batch)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from episodia.sources import Extracts
 from episodia.sources.checks import assert_unique
-from episodia.sources.ingest import load_drug_issue, load_hospital_diagnosis, load_observation
-from episodia.sources.publish import latest_attempt, publish, read_current
+from episodia.sources.ingest import load_drug_issue, load_hospital_diagnosis, load_observation, normalise_diagnoses
+from episodia.sources.publish import export, latest_attempt, publish, read_current
 from episodia.sources.store import materialise
 from episodia.sources.upsert import newest_per_key, replace_by_key, upsert
 
@@ -87,3 +87,27 @@ def test_ingest_accounts_for_every_distinct_row(spark, data_root, load, table):
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
     again, _ = load(x, folder)
     assert again.count() == accepted.count()
+
+
+def test_export_replaces_what_an_earlier_run_left(spark, tmp_path):
+    folder = str(tmp_path / "run=1")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, part string")
+    for _ in range(2):
+        export(rows, folder, partition_by=["part"])
+    assert sorted(map(tuple, spark.read.parquet(folder).select("k", "part").collect())) == [(1, "a"), (2, "b")]
+    export(rows.filter("k = 2"), folder, partition_by=["part"])
+    assert [r.k for r in spark.read.parquet(folder).collect()] == [2]
+
+
+def test_tables_are_kept_apart_by_the_parameters_of_their_job(spark, data_root, tmp_path):
+    def numbers(x, last):
+        return x.stored("numbers", lambda: x.spark.range(last).withColumnRenamed("id", "patid"))
+
+    for _ in range(2):  # the second time from the written tables
+        x = Extracts(spark, os.path.join(data_root, "sf0.001"), store_root=str(tmp_path))
+        assert [numbers(x, n).count() for n in (3, 5)] == [3, 5]
+
+
+def test_white_space_around_a_diagnosis_code_is_dropped(spark):
+    rows = spark.createDataFrame([("\ti21 ", " 11\n"), ("\t", None)], "icd string, admimeth string")
+    assert [tuple(r) for r in normalise_diagnoses(rows).collect()] == [("I21", "11"), ("", None)]

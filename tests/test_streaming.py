@@ -77,3 +77,18 @@ def test_monthly_hba1c_updates_past_months(spark):
                                obs_row(6, 2, 100, D(2012, 1, 9), D(2014, 1, 1), 70.0, 97)])
     assert run_once() == {(4, D(2010, 5, 1)): (3, round((55.0 + pct + 40.0) / 3, 6)),
                           (None, D(2012, 1, 1)): (1, 70.0)}
+
+
+def test_monthly_hba1c_goes_on_after_a_delivery_without_readings(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(run, "landing")
+    codes, valid = static_inputs(spark)
+    hba1c = codes.filter(F.col("list_name") == "hba1c").select("medcodeid")
+    regions = spark.createDataFrame([(1, 4)], "patid long, region int")
+    # Made-up deliveries: the first has no HbA1c record at all.
+    for name, row in (("a", obs_row(1, 1, 200, D(2010, 5, 1), D(2010, 5, 2))),
+                      ("b", obs_row(2, 1, 100, D(2010, 6, 3), D(2010, 6, 4), 50.0, 97))):
+        land(spark, landing, name, [row])
+        hba1c_monthly_stream(spark, landing, hba1c, valid, regions, (20, 195, [96, 97]), f"{run}/ckpt", f"{run}/store",
+                             f"{run}/out").awaitTermination()
+    assert [tuple(r) for r in current_monthly(spark, f"{run}/out").collect()] == [(4, D(2010, 6, 1), 1, 50.0)]
