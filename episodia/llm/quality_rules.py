@@ -42,10 +42,10 @@ class Rule(NamedTuple):
 
 RULES = [
     Rule("length", "n_words", 20, None),
-    Rule("word_length", "word_chars / n_words", 2, 15),
-    Rule("symbols", "n_symbols / word_chars", None, 0.1),
-    Rule("stop_words", "n_stop_words / n_words", 0.04, None),
-    Rule("repeated_lines", "n_dup_lines / n_lines", None, 0.4),
+    Rule("word_length", "try_divide(word_chars, n_words)", 2, 15),
+    Rule("symbols", "try_divide(n_symbols, word_chars)", None, 0.1),
+    Rule("stop_words", "try_divide(n_stop_words, n_words)", 0.04, None),
+    Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", None, 0.4),
 ]
 
 
