@@ -16,6 +16,7 @@ them, and each distinct part is composed once.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -32,7 +33,10 @@ from episodia.llm.tables import read
 MARK = "▁"  # stands for a space
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-CACHED_PARTS = 400_000
+CACHED_PARTS = 500_000
+
+# Parts composed by this Python process, for each model; tasks that follow in the same process find them.
+_KNOWN: dict[str, dict[str, bytes]] = {}
 
 
 class Transducer:
@@ -55,7 +59,7 @@ class Transducer:
                         else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
         self.longest = max(map(len, self.ids))
         self.parts = self._parts()
-        self.known: dict[str, bytes] = {}
+        self.key = hashlib.sha1(model).hexdigest()
         if self.bpe:
             # Ranks of equal scores are equal; then the merge further left comes first.
             order = {s: k for k, s in enumerate(sorted(set(self.weight)))}
@@ -145,15 +149,16 @@ class Transducer:
         """Piece ids as little-endian 32-bit integers."""
         if not text:
             return b""
-        known, out = self.known, []
-        for part in self.parts.findall(self.prefix + text.replace(" ", MARK)):
-            ids = known.get(part)
-            if ids is None:
-                ids = self._encode_part(part)
-                if len(known) < CACHED_PARTS:
-                    known[part] = ids
-            out.append(ids)
-        return b"".join(out)
+        known = _KNOWN.setdefault(self.key, {})
+        parts = self.parts.findall(self.prefix + text.replace(" ", MARK))
+        new = set(parts).difference(known)
+        for part in new:
+            known[part] = self._encode_part(part)
+        ids = b"".join(map(known.__getitem__, parts))
+        if len(known) > CACHED_PARTS:
+            for part in new:
+                del known[part]
+        return ids
 
     def decode(self, ids: bytes) -> str:
         text = b"".join(map(self.surface.__getitem__, np.frombuffer(ids, "<i4").tolist())).decode(errors="replace")
