@@ -1,4 +1,4 @@
-"""Token ids of whole texts from a ``tokenizers`` file, with each distinct word encoded once.
+"""Token ids of whole texts from a ``tokenizers`` file, with each frequent word encoded once.
 
 Encoding a text word by word gives the same ids as encoding it whole if the tokenizer cuts texts into words first
 and never looks across their borders.  ``Encoder`` does so for the arrangement of steps in ``WORDWISE`` and for
@@ -27,38 +27,55 @@ WORDWISE = {
 # The same pattern for texts of the characters in PLAIN: ASCII and Latin letters, without fractions and powers.
 WORD = re.compile(r"[^\W\d_]+|'(?:s|t|re|ve|m|ll|d)|\d|(?:[^\s\w]|_)+")
 PLAIN = re.compile(r"[\t-\r -~¡-±´-¸º»¿-ɏ]*")
-CACHED_WORDS = 500_000
+BORDER = "\x01"  # put between words that are encoded together
+# Characters on which Python and the tokenizer disagree about white space, and the border.
+ODD = [BORDER, "\x1c", "\x1d", "\x1e", "\x1f"]
+CACHED = 400_000  # of either kind
 
 
 class Encoder:
+    """Texts are split at white space, the strings between into words, and both are remembered with their ids."""
+
     def __init__(self, path: str):
         self.whole = Tokenizer.from_file(path)
         steps = json.loads(self.whole.to_str())
-        self.wordwise = all(steps[k] == v for k, v in WORDWISE.items())
-        self.added = [t["content"] for t in steps["added_tokens"]]
+        border = self.whole.encode(BORDER, add_special_tokens=False).ids
+        self.border = border[0] if border else -1
+        self.wordwise = len(border) == 1 and all(steps[k] == v for k, v in WORDWISE.items())
+        self.apart = ODD + [t["content"] for t in steps["added_tokens"]]
         self.words = Tokenizer.from_file(path)
         self.words.normalizer = normalizers.Sequence([])  # words come normalised
+        self.known_words: dict[str, bytes] = {}
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORD.findall(t.lower()) if self._is_plain(t) else None for t in texts]
-        known = self.known
-        new = list(set().union(*filter(None, words)).difference(known))
-        known.update(zip(new, map(self._ids, self.words.encode_batch_fast(new, add_special_tokens=False))))
-        found = [self._ids(self.whole.encode(t, add_special_tokens=False)) if w is None
-                 else b"".join(map(known.__getitem__, w)) for t, w in zip(texts, words)]
-        if len(known) > CACHED_WORDS:
-            for word in new:
-                del known[word]
+        strings = [t.split() if self._is_plain(t) else None for t in texts]
+        new = list(set().union(*filter(None, strings)).difference(self.known))
+        words = [WORD.findall(s.lower()) for s in new]
+        new_words = list(set().union(*words).difference(self.known_words))
+        self.known_words.update(zip(new_words, self._encode_words(new_words)))
+        self.known.update(zip(new, [b"".join(map(self.known_words.__getitem__, w)) for w in words]))
+        found = [self._encode_whole(t) if s is None else b"".join(map(self.known.__getitem__, s))
+                 for t, s in zip(texts, strings)]
+        for cache, latest in ((self.known, new), (self.known_words, new_words)):
+            if len(cache) > CACHED:
+                for key in latest:
+                    del cache[key]
         return found
 
     def _is_plain(self, text: str) -> bool:
-        return self.wordwise and bool(text.isascii() or PLAIN.fullmatch(text)) and not any(t in text for t in self.added)
+        return self.wordwise and bool(text.isascii() or PLAIN.fullmatch(text)) and not any(t in text for t in self.apart)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    @staticmethod
-    def _ids(encoding) -> bytes:
-        return np.array(encoding.ids, "<u4").tobytes()
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        joined = self.words.encode_batch_fast([f" {BORDER} ".join(words)], add_special_tokens=False)[0]
+        ids = np.array(joined.ids, "<u4")
+        borders = 4 * np.flatnonzero(ids == self.border)
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *(borders + 4).tolist()], [*borders.tolist(), len(data)])]
 
 
 @lru_cache(maxsize=2)
