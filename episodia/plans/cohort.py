@@ -37,6 +37,11 @@ MAX_SHARED_HES_LINKS = 20
 NOT_STATED_ETHNICITY = 5
 # Hospital ethnicity codes mapped to the five-group practice categories.
 HES_TO_5CAT = {1: 0, 2: 2, 3: 2, 4: 2, 5: 1, 6: 1, 7: 1, 8: 1, 9: 3, 11: 3, 10: 4}
+# The same codes mapped to the 16 groups, and to the groups of the risk models.
+HES_TO_16CAT = {1: 1, 2: 12, 3: 13, 4: 14, 5: 8, 6: 9, 7: 10, 8: 11, 9: 15, 10: 7, 11: 16}
+HES_TO_RISK_GROUP = {1: 1, 2: 6, 3: 7, 4: 9, 5: 2, 6: 3, 7: 4, 8: 5, 9: 8, 10: 9, 11: 9}
+NOT_STATED_16CAT = 17
+NOT_STATED_RISK_GROUP = 0
 
 
 # -- ethnicity and deprivation -------------------------------------------------
@@ -64,6 +69,29 @@ def ethnicity_table(x: Extracts) -> DataFrame:
     return x.derived("ethnicity_table", build)
 
 
+def ethnicity_groups(x: Extracts) -> DataFrame:
+    """The 16-group category and the risk models' group per patient: practice codes first, the hospital record otherwise."""
+    def build():
+        listed = numeric_codes(newest_version(x.lookup("codelist"), ["ethnicity_16cat"])).select(
+            F.col("code_id").alias("medcodeid"), F.col("category").try_cast("int").alias("cat"))
+        groups = {"ethnicity_16cat": (listed, NOT_STATED_16CAT, HES_TO_16CAT),
+                  "ethnicity_qrisk2": (x.lookup("ethnicity_qrisk2").select("medcodeid", F.col("category").alias("cat")),
+                                       NOT_STATED_RISK_GROUP, HES_TO_RISK_GROUP)}
+        codes = reduce(DataFrame.union, [c.select("medcodeid") for c, _, _ in groups.values()]).distinct()
+        records = x.table("observation").join(codes, "medcodeid", "left_semi").distinct()
+        out = (x.table("patient").select("patid").filter(F.col("patid").isNotNull()).distinct()
+               .join(x.table("linkage").select("patid", "gen_ethnicity"), "patid", "left"))
+        # The joins below add one row per patient at most, so patients stay unique if they are here.
+        assert_unique(out, ["patid"], "ethnicity_groups")
+        for name, (categories, not_stated, from_hospital) in groups.items():
+            stated = categories.filter(F.col("cat") != not_stated).distinct()
+            modal = modal_category(records.join(stated, "medcodeid"), "patid", "cat", "obsdate", "_modal")
+            out = out.join(modal, "patid", "left").withColumn(
+                name, F.coalesce("_modal", recode("gen_ethnicity", from_hospital)).cast("int")).drop("_modal")
+        return out.drop("gen_ethnicity")
+    return x.derived("ethnicity_groups", build)
+
+
 def townsend_score(x: Extracts) -> DataFrame:
     """Median area deprivation score of each linked patient's deprivation decile (3 d.p., half-even)."""
     def build():
@@ -263,6 +291,10 @@ def ethnicity_modal_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ethnicity_modal(Extracts(spark, data_dir))
 
 
+def ethnicity_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ethnicity_groups(Extracts(spark, data_dir))
+
+
 def ethnicity_table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return assert_unique(ethnicity_table(Extracts(spark, data_dir)), ["patid"], "ethnicity_table")
 

@@ -33,6 +33,26 @@ SELECT p.patid, CAST(coalesce(m.gp_5cat_ethnicity,
 FROM (SELECT DISTINCT patid FROM patient WHERE patid IS NOT NULL) p
 LEFT JOIN modal m USING (patid) LEFT JOIN linkage l USING (patid)"""
 
+ETHNICITY_GROUPS_SQL = "WITH " + NEWEST_CODES + """,
+grouped AS (
+  SELECT 'list' AS kind, trim(code) AS code, CAST(category AS INTEGER) AS cat FROM newest
+  WHERE list_name = 'ethnicity_16cat' AND category <> '17'
+  UNION SELECT 'risk', CAST(medcodeid AS VARCHAR), category FROM ethnicity_qrisk2 WHERE category <> 0
+),
+cnt AS (
+  SELECT g.kind, o.patid, g.cat, count(*) AS n, max(o.obsdate) AS latest
+  FROM (SELECT DISTINCT * FROM observation) o JOIN grouped g ON CAST(o.medcodeid AS VARCHAR) = g.code GROUP BY ALL
+),
+ranked AS (SELECT *, rank() OVER (PARTITION BY kind, patid ORDER BY n DESC, latest DESC NULLS LAST) AS r FROM cnt),
+modal AS (SELECT kind, patid, max(cat) AS cat FROM ranked WHERE r = 1 GROUP BY kind, patid HAVING count(*) = 1)
+SELECT p.patid,
+       coalesce(a.cat, CASE WHEN l.gen_ethnicity BETWEEN 1 AND 11
+                       THEN ([1, 12, 13, 14, 8, 9, 10, 11, 15, 7, 16])[l.gen_ethnicity] END) AS ethnicity_16cat,
+       coalesce(b.cat, CASE WHEN l.gen_ethnicity BETWEEN 1 AND 11
+                       THEN ([1, 6, 7, 9, 2, 3, 4, 5, 8, 9, 9])[l.gen_ethnicity] END) AS ethnicity_qrisk2
+FROM (SELECT DISTINCT patid FROM patient WHERE patid IS NOT NULL) p LEFT JOIN linkage l ON l.patid = p.patid
+LEFT JOIN modal a ON a.patid = p.patid AND a.kind = 'list' LEFT JOIN modal b ON b.patid = p.patid AND b.kind = 'risk'"""
+
 TOWNSEND_AREA_SCORE_SQL = """
 WITH med AS (
   SELECT imd2015_10, round_even(CAST(median(tds_2011) AS DOUBLE), 3) AS tds_2011 FROM area

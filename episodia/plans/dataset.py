@@ -19,7 +19,8 @@ from episodia import CLASSES
 from episodia.functions.dates import years_between
 from episodia.operators.scores import RangeRule, gate, score
 from episodia.plans.biomarkers import baseline_picks, baseline_wide, egfr_series, episode_context, response_wide
-from episodia.plans.cohort import clean_diabetes_scripts, diabetes_code_cohort, earliest_diagnosis, t1t2_cohort
+from episodia.plans.cohort import (clean_diabetes_scripts, diabetes_code_cohort, earliest_diagnosis, ethnicity_groups,
+                                   t1t2_cohort)
 from episodia.plans.events import MED_LISTS, comorbidity_wide, med_features
 from episodia.plans.kidney import confirmed_runs, stage_at_start, stage_runs
 from episodia.plans.outcomes import death_causes, discontinuation
@@ -179,9 +180,12 @@ def risk_scores(x: Extracts, coefficients: DataFrame, baselines: DataFrame) -> D
 
     ``coefficients`` and ``baselines`` describe the models by sex (see
     ``operators.scores``); their terms may use any dataset column plus
-    ``bp_meds``, ``cvd``, ``type1`` and ``type2``.
+    ``bp_meds``, ``cvd``, ``type1``, ``type2``, ``ethnicity_qrisk2``,
+    ``dstartdate_age`` and ``precholhdl``.  A score is null if a term is.
     """
-    rows = score_inputs(first_instance_dataset(x))
+    groups = ethnicity_groups(x).select("patid", "ethnicity_qrisk2")
+    rows = score_inputs(first_instance_dataset(x)).join(groups, "patid", "left").withColumns(
+        {"dstartdate_age": F.col("age_at_start"), "precholhdl": F.col("cholhdl_ratio")})
     outputs = []
     for model, years, out, lp, rules in SCORES:
         rows = score(rows, coefficients, baselines, model, years, "sex", out, lp)
@@ -249,6 +253,16 @@ def first_instance_dataset_query(spark: SparkSession, data_dir: str) -> DataFram
     return first_instance_dataset(Extracts(spark, data_dir))
 
 
+def risk_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores by the models in the tables ``risk_coefficients`` and ``risk_survival``."""
+    x = Extracts(spark, data_dir)
+    coefficients = x.lookup("risk_coefficients").select(
+        "model", F.col("sex").alias("stratum"), F.col("expression").alias("term"), "coefficient")
+    baselines = x.lookup("risk_survival").select(
+        "model", F.col("sex").alias("stratum"), F.col("years").alias("horizon"), F.col("survival").alias("baseline_survival"))
+    return risk_scores(x, coefficients, baselines)
+
+
 def risk_model_inputs_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_model_inputs(Extracts(spark, data_dir))
 

@@ -17,7 +17,7 @@ start from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episodia import CLASSES
@@ -25,7 +25,7 @@ from episodia.functions.dates import within_record
 from episodia.operators.combos import build_combo_episodes, describe_transitions
 from episodia.operators.episodes import build_episodes, flag_episode_bounds, number_episodes
 from episodia.operators.state import reconstruct_state, widen_script_days
-from episodia.plans.patients import valid_date_lookup
+from episodia.plans.patients import registration, valid_date_lookup
 from episodia.sources import Extracts
 
 GAP_DAYS = 183
@@ -115,6 +115,44 @@ def class_episodes(x: Extracts) -> DataFrame:
                     sort_by=["patid", "dstartdate"])
 
 
+def coverage_ends(x: Extracts) -> DataFrame:
+    """Class episodes extended by the supply of their last prescription, with the substances they started on.
+
+    ``dstopdatepluscov`` is null where the last prescription's coverage is unknown.
+    """
+    key = ["patid", "drugclass"]
+    days = script_days(x)
+    starts = days.filter("dstart").select(*key, F.col("date").alias("dstartdate"), "drugsubstances")
+    stops = days.filter("dstop").select(*key, F.col("date").alias("dstopdate"), F.round("coverage").cast("int").alias("_days"))
+    end = F.date_add("dstopdate", F.col("_days"))
+    return (class_episodes(x).join(starts, [*key, "dstartdate"], "left").join(stops, [*key, "dstopdate"], "left")
+            .select(*key, "dstartdate", "dstopdate", end.alias("dstopdatepluscov"), "timeondrug",
+                    F.datediff(end, "dstartdate").alias("timeondrugpluscov"), "drugsubstances"))
+
+
+def prescribing_trends(x: Extracts) -> DataFrame:
+    """Patients on each class, their share of all treated patients, and new starts, per year and region.
+
+    Patients whose practice has no region form a group of their own.
+    """
+    years = script_days(x).select("patid", "drugclass", F.year("date").alias("year")).distinct()
+    first = F.min("year").over(Window.partitionBy("patid", "drugclass"))
+    # One row per patient and year with the classes taken, at most nine; the entry without a class counts the patient once.
+    taken = (years.withColumn("is_new", (F.col("year") == first).cast("int")).groupBy("patid", "year")
+             .agg(F.collect_list(F.struct("drugclass", "is_new")).alias("classes")))
+    anyone = F.array(F.struct(F.lit(None).cast("string").alias("drugclass"), F.lit(0).alias("is_new")))
+    regions = (registration(x).select("patid", "pracid").join(x.lookup("practice").select("pracid", "region"), "pracid", "left")
+               .select("patid", "region"))
+    counts = (taken.join(regions, "patid", "left")
+              .select("year", "region", F.explode(F.concat(anyone, "classes")).alias("c"))
+              .groupBy("year", "region", "c.drugclass")
+              .agg(F.count(F.lit(1)).alias("n_patients"), F.sum("c.is_new").alias("n_starts")))
+    treated = F.max(F.when(F.col("drugclass").isNull(), F.col("n_patients"))).over(Window.partitionBy("year", "region"))
+    return (counts.withColumn("n_treated", treated).filter(F.col("drugclass").isNotNull())
+            .select("year", "region", "drugclass", "n_patients", "n_treated",
+                    (F.col("n_patients") / F.col("n_treated")).alias("share"), "n_starts"))
+
+
 def script_day_matrix(x: Extracts) -> DataFrame:
     return x.derived("script_day_matrix",
                      lambda: widen_script_days(script_days(x), CLASSES))
@@ -173,6 +211,14 @@ def drug_class_episodes_query(spark: SparkSession, data_dir: str) -> DataFrame:
         "drugline_all")
 
 
+def episode_coverage_ends_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coverage_ends(Extracts(spark, data_dir))
+
+
+def prescribing_trends_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prescribing_trends(Extracts(spark, data_dir))
+
+
 def script_day_matrix_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return script_day_matrix(Extracts(spark, data_dir))
 

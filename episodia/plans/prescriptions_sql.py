@@ -15,6 +15,26 @@ FROM fl WINDOW d AS (PARTITION BY patid, date)"""
 DRUG_CLASS_EPISODES_SQL = "WITH " + SCRIPT_DAYS + """
 SELECT patid, drugclass, dstartdate, dstopdate, timeondrug, drugorder, druginstance, drugline_all FROM ep"""
 
+EPISODE_COVERAGE_ENDS_SQL = "WITH " + SCRIPT_DAYS + """
+SELECT e.patid, e.drugclass, e.dstartdate, e.dstopdate, e.dstopdate + CAST(round(b.coverage) AS INTEGER) AS dstopdatepluscov,
+       e.timeondrug, e.dstopdate + CAST(round(b.coverage) AS INTEGER) - e.dstartdate AS timeondrugpluscov, a.drugsubstances
+FROM ep e
+LEFT JOIN fl a ON a.patid = e.patid AND a.drugclass = e.drugclass AND a.date = e.dstartdate
+LEFT JOIN fl b ON b.patid = e.patid AND b.drugclass = e.drugclass AND b.date = e.dstopdate"""
+
+PRESCRIBING_TRENDS_SQL = "WITH " + SCRIPT_DAYS + """,
+place AS (SELECT r.patid, p.region FROM reg r LEFT JOIN practice p ON p.pracid = r.pracid),
+used AS (SELECT year(f.date) AS year, l.region, f.drugclass, f.patid FROM fl f LEFT JOIN place l ON l.patid = f.patid),
+started AS (
+  SELECT year(e.dstartdate) AS year, l.region, e.drugclass, count(*) AS n
+  FROM ep e LEFT JOIN place l ON l.patid = e.patid WHERE e.druginstance = 1 GROUP BY ALL
+),
+treated AS (SELECT year, region, count(DISTINCT patid) AS n FROM used GROUP BY ALL),
+taken AS (SELECT year, region, drugclass, count(DISTINCT patid) AS n FROM used GROUP BY ALL)
+SELECT k.year, k.region, k.drugclass, k.n AS n_patients, t.n AS n_treated, k.n / t.n AS share, coalesce(s.n, 0) AS n_starts
+FROM taken k JOIN treated t ON t.year = k.year AND t.region IS NOT DISTINCT FROM k.region
+LEFT JOIN started s ON s.year = k.year AND s.drugclass = k.drugclass AND s.region IS NOT DISTINCT FROM k.region"""
+
 SCRIPT_DAY_MATRIX_SQL = "WITH " + SCRIPT_DAYS + """
 SELECT patid, date, """ + ",\n       ".join(
     f"coalesce(bool_or(dstart) FILTER (WHERE drugclass = '{k}'), false) AS dstart_{k.lower()}, "

@@ -39,12 +39,17 @@ SCHEMAS: dict[str, T.StructType] = {
     "common_dose": _schema(("dosageid", S), ("dosage_text", S), ("daily_dose", F)),
     "codelist": _schema(("list_name", S), ("version", D), ("code", S), ("category", S)),
     "area": _schema(("lsoa_2011", S), ("imd2015_10", I), ("tds_2011", F)),
+    "ethnicity_qrisk2": _schema(("medcodeid", L), ("category", I)),
+    "risk_coefficients": _schema(("term_key", S), ("model", S), ("sex", S), ("term", S), ("expression", S),
+                                 ("coefficient", F)),
+    "risk_survival": _schema(("curve_key", S), ("model", S), ("sex", S), ("years", I), ("survival", F)),
 }
 
 # Lookup tables that do not grow with the number of patients.  They are the
 # only candidates for broadcasting, and even then only after a size check
 # (see ``Extracts.lookup``).
-FIXED_TABLES = {"practice", "product_lookup", "substance_class", "common_dose", "codelist", "area"}
+FIXED_TABLES = {"practice", "product_lookup", "substance_class", "common_dose", "codelist", "area",
+                "ethnicity_qrisk2", "risk_coefficients", "risk_survival"}
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["patient", "observation", "drug_issue", "hospital_diagnosis", "deaths", "linkage", "practice",
-          "product_lookup", "substance_class", "common_dose", "codelist", "area"]
+          "product_lookup", "substance_class", "common_dose", "codelist", "area", "ethnicity_qrisk2"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
