@@ -254,10 +254,15 @@ def first_instance_dataset_query(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def risk_scores_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores by the models in the tables ``risk_coefficients`` and ``risk_survival``."""
+    """Scores by the models in the tables ``risk_coefficients`` and ``risk_survival``.
+
+    The baseline survival holds where all terms are zero, so a term whose input is missing counts as zero.  Rows
+    that lack an input which a score requires get none (see the gates).
+    """
     x = Extracts(spark, data_dir)
     coefficients = x.lookup("risk_coefficients").select(
-        "model", F.col("sex").alias("stratum"), F.col("expression").alias("term"), "coefficient")
+        "model", F.col("sex").alias("stratum"), F.concat(F.lit("coalesce("), "expression", F.lit(", 0.0)")).alias("term"),
+        "coefficient")
     baselines = x.lookup("risk_survival").select(
         "model", F.col("sex").alias("stratum"), F.col("years").alias("horizon"), F.col("survival").alias("baseline_survival"))
     return risk_scores(x, coefficients, baselines)

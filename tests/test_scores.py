@@ -11,8 +11,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from episodia.operators.scores import RangeRule, gate, score
-from episodia.plans.dataset import CVD_GATES, HF_GATES, SCORES, first_instance_dataset, risk_scores, score_inputs
+from episodia.operators.scores import RangeRule, gate, passes, score
+from episodia.plans.dataset import (CVD_GATES, HF_GATES, SCORES, first_instance_dataset, risk_scores, risk_scores_query,
+                                    score_inputs)
 from episodia.sources import Extracts
 
 COEF_SCHEMA = "model string, stratum string, term string, coefficient double"
@@ -101,3 +102,15 @@ def test_risk_scores_on_the_sample_extract(spark, data_root):
                 assert row[out] is None
             else:
                 assert row[out] == pytest.approx(want)
+
+
+def test_model_tables_score_every_row_within_the_gates(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    rows = risk_scores_query(spark, folder).collect()
+    inputs = score_inputs(first_instance_dataset(Extracts(spark, folder))).filter(F.col("sex").isNotNull())
+    for column, rules in (("qrisk2_10yr_score", CVD_GATES), ("qdiabeteshf_5yr_score", HF_GATES)):
+        scored = {(r.patid, r.dstartdate, r.drugclass) for r in rows if r[column] is not None}
+        inside = inputs.filter(passes(rules)).select("patid", "dstartdate", "drugclass").collect()
+        assert scored == {tuple(r) for r in inside}
+    both = [(r.qrisk2_5yr_score, r.qrisk2_10yr_score) for r in rows if r.qrisk2_10yr_score is not None]
+    assert both and all(0 < five <= ten < 100 for five, ten in both)
