@@ -8,7 +8,8 @@ type, counts as text.  On a page that marks its articles as such, the search sta
 inside them, and the one it ends in belongs whole.
 
 Elements that by their name, class or role are no part of an article (menus, adverts, forms, reader comments and so on)
-are left out before densities are computed.
+are left out before densities are computed.  A form, or an element with such a class or role, that holds most of the
+page's text outside links stays: it is wrapped around the article, and density decides what in it belongs.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template", "xmp"}
-LEFT_OUT = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "canvas", "dialog", "object", "menu"}
+LEFT_OUT = {"head", "nav", "footer", "aside", "button", "select", "svg", "canvas", "dialog", "object", "menu"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -58,13 +59,16 @@ ARTICLES = {"article", "main", "body", "html"}
 THRESHOLD_SHARE = 0.3
 
 
-def _is_left_out(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in LEFT_OUT or tag == "header" and not in_article:
-        return True
-    if tag in ARTICLES or "=" not in attributes:
-        return False
-    words = {w.lower() for value in LABEL.findall(attributes) for w in LABEL_WORD.findall(value)}
-    return bool(words & LABELS_LEFT_OUT) or not in_article and bool(words & HEADERS)
+def _is_never_text(tag: str, in_article: bool) -> bool:
+    return tag in LEFT_OUT or tag == "header" and not in_article
+
+
+def _doubtful_label(tag: str, attributes: str, in_article: bool) -> frozenset[str] | None:
+    """Words of the label if they, or the tag, speak against the element."""
+    if tag in ARTICLES or tag != "form" and "=" not in attributes:
+        return None
+    words = frozenset(w.lower() for value in LABEL.findall(attributes) for w in LABEL_WORD.findall(value))
+    return words if tag == "form" or words & LABELS_LEFT_OUT or not in_article and words & HEADERS else None
 
 
 class Page:
@@ -74,10 +78,14 @@ class Page:
         self.tags, self.parents, self.ends = ["html"], [0], [0]
         self.text: list[tuple[int, str | None]] = []  # element and text; None where a block starts or ends
         self.body = 0
+        self.parts = [0]  # the innermost element in doubt that holds each element, or the element itself
+        self.doubtful: dict[int, frozenset[str] | None] = {}  # their labels; None if nothing in them can be text
         self._read(source)
+        self.left_out = self._leave_out()
 
     def _read(self, source: str) -> None:
         open_, at, end = [0], 0, len(source)
+        doubts: list[list] = []  # open elements in doubt: place in open_, tag, and how many of that tag are open in them
         while at < end:
             found = TOKEN.search(source, at)
             self._add_text(open_[-1], source[at:found.start() if found else end])
@@ -88,32 +96,50 @@ class Page:
             if not tag:
                 continue
             tag = tag.lower()
+            if doubts and tag in (("body", "html") if closing else ("article", "main", "body")):
+                del open_[doubts[0][0]:], doubts[:]  # they were never closed
             if tag not in INLINE:
                 self.text.append((open_[-1], None))
+            same = next((k for k in range(len(doubts) - 1, -1, -1) if doubts[k][1] == tag), None)
             if closing:
-                self._close(open_, {tag}, set())
+                if same is not None:
+                    doubts[same][2] -= 1
+                    if not doubts[same][2]:
+                        del open_[doubts[same][0]:], doubts[same:]
+                        continue
+                self._close(open_, {tag}, set(), doubts[-1][0] if doubts else 0)
                 continue
             if tag == "br":
                 self._add_text(open_[-1], " ")
             if tag in RAW:
                 at = self._after(source, tag, at)
                 continue
+            within = doubts[-1][0] if doubts else 0
             if tag not in INLINE:
-                self._close(open_, {"p"}, {"button", "td", "th", "table"} | ARTICLES)
+                self._close(open_, {"p"}, {"button", "td", "th", "table"} | ARTICLES, within)
             if tag in CLOSES:
-                self._close(open_, *CLOSES[tag])
-            in_article = any(self.tags[x] in ("article", "main") for x in open_)
-            if tag not in EMPTY and _is_left_out(tag, attributes, in_article):
-                at = self._skip(source, tag, at)
-                continue
-            if tag in INLINE and tag != "a" or tag in EMPTY:
+                self._close(open_, *CLOSES[tag], within)
+            label, never = None, False
+            if tag not in EMPTY and (not doubts or self.doubtful[open_[within]] is not None):
+                in_article = any(self.tags[x] in ("article", "main") for x in open_)
+                never = _is_never_text(tag, in_article)
+                label = None if never else _doubtful_label(tag, attributes, in_article)
+            in_doubt = never or label is not None
+            if same is not None and not in_doubt:
+                doubts[same][2] += 1
+            if tag in EMPTY or tag in INLINE and tag != "a" and not in_doubt:
                 continue
+            x = len(self.tags)
             self.tags.append(tag)
             self.parents.append(open_[-1])
             self.ends.append(0)
+            self.parts.append(x if in_doubt else self.parts[open_[-1]])
+            if in_doubt:
+                self.doubtful[x] = label
+                doubts.append([len(open_), tag, 1])
             if tag == "body":
-                self.body = len(self.tags) - 1
-            open_.append(len(self.tags) - 1)
+                self.body = x
+            open_.append(x)
         for x in range(len(self.tags) - 1, -1, -1):
             self.ends[x] = max(self.ends[x], x + 1)
             self.ends[self.parents[x]] = max(self.ends[self.parents[x]], self.ends[x])
@@ -122,8 +148,8 @@ class Page:
         if text:
             self.text.append((element, html.unescape(text) if "&" in text else text))
 
-    def _close(self, open_: list[int], tags: set[str], stop: set[str]) -> None:
-        for k in range(len(open_) - 1, 0, -1):
+    def _close(self, open_: list[int], tags: set[str], stop: set[str], within: int) -> None:
+        for k in range(len(open_) - 1, within, -1):
             tag = self.tags[open_[k]]
             if tag in tags:
                 del open_[k:]
@@ -137,35 +163,44 @@ class Page:
         found = re.compile(rf"</{re.escape(tag)}[^>]*(?:>|\Z)", re.I).search(source, at)
         return found.end() if found else len(source)
 
-    @classmethod
-    def _skip(cls, source: str, tag: str, at: int) -> int:
-        """Position after an element that is left out, with all that it holds."""
-        depth = 1
-        for found in TOKEN.finditer(source, at):
-            if found.start() < at:
+    def _leave_out(self) -> list[bool]:
+        """For each element whether it is left out; the text of those that are goes."""
+        if not self.doubtful:
+            return [False] * len(self.tags)
+        in_link = [False]
+        for tag, up in zip(self.tags[1:], self.parents[1:]):
+            in_link.append(tag == "a" or in_link[up])
+        size = dict.fromkeys([0, *self.doubtful], 0)
+        for element, text in self.text:
+            if text and not in_link[element]:
+                size[self.parts[element]] += sum(map(len, text.split()))
+        kept, held = {0}, size[0]
+        for part in sorted((x for x, label in self.doubtful.items() if label is not None), key=size.get, reverse=True):
+            if part in kept:
                 continue
-            closing, name = found.group(1, 2) if found[2] else found.group(4, 5)
-            name = (name or "").lower()
-            if name in RAW and not closing:
-                at = cls._after(source, name, found.end())
-            elif name == tag:
-                depth += -1 if closing else 1
-                if not depth:
-                    return found.end()
-            elif closing and name in ("body", "html") or name in ("article", "main", "body") and not closing:
-                return found.start()  # it was never closed
-        return len(source)
+            if size[part] <= held:
+                break
+            # Elements with the very same label are blocks of the same text.
+            label = self.doubtful[part]
+            for x in [part, *(x for x, other in self.doubtful.items() if label and other == label)]:
+                while x not in kept:
+                    kept.add(x)
+                    held += size[x]
+                    x = self.parts[self.parents[x]]
+        left_out = [part not in kept for part in self.parts]
+        self.text = [(element, text) for element, text in self.text if not left_out[element]]
+        return left_out
 
     def main_elements(self) -> list[tuple[int, int]]:
         """Ranges of the elements that make up the article."""
         n = len(self.tags)
-        chars, tags, link_chars, link_tags = [0] * n, [1] * n, [0] * n, [0] * n
+        chars, tags, link_chars, link_tags = [0] * n, [int(not out) for out in self.left_out], [0] * n, [0] * n
         for element, text in self.text:
             if text:
                 chars[element] += len(text) - text.count(" ")
         for x in range(n - 1, 0, -1):
             if self.tags[x] == "a":
-                link_chars[x], link_tags[x] = chars[x], 1
+                link_chars[x], link_tags[x] = chars[x], int(not self.left_out[x])
             up = self.parents[x]
             for counts in (chars, tags, link_chars, link_tags):
                 counts[up] += counts[x]

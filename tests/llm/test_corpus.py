@@ -195,6 +195,20 @@ def test_page_text(spark):
     assert [got[k] for k in (1, 2, 4, 5, 6)] == ["", "", "", "", "deep"]
 
 
+def test_page_text_keeps_labelled_wrappers_of_the_article():
+    one, two = " ".join(prose(60)), " ".join(prose(61))
+    article, rest = f"<div><p>{one}</p><p>{two}</p></div>", "<div class=sidebar><p>About us</p></div>"
+    comments = "<div id=comments>" + f"<div class=comment><p>{' '.join(prose(62, 60))}</p></div>" * 9 + "</div>"
+    for page in (
+            f'<body><div class="with-sidebar">{article}{rest}</div><p>Imprint</p></body>',
+            f"<body><form action=/>{article}{rest}</form></body>",
+            f'<body><form id=page><div class="has-menu">{article}</div>{comments}</form></body>',
+            f'<article><div class="share-box">{article}</div>{rest}</article>',
+            f'<body><div class="text-widget"><p>{one}</p></div><div class="text-widget"><p>{two}</p></div>{rest}</body>',
+            f"<body>{article}{comments}<form>Name <input></form></body>"):
+        assert page_text.main_text(page) == f"{one}\n\n{two}"
+
+
 def test_passage_attention_learns_from_document_labels(spark, odd_texts):
     # Made-up labels: 0 where one passage in the middle is shouted.
     texts, labels = dict(odd_texts), []
