@@ -9,10 +9,11 @@ hashed to a slot, which the broadcast table turns into a shard in constant time.
 from __future__ import annotations
 
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from episodia.llm.tables import read
+from episodia.llm.tables import new_folder, read
 
 SLOTS = 65_537  # prime; also the number of rows that are broadcast
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -39,6 +40,11 @@ def fill_table(shards: list[str], slots: int = SLOTS) -> list[int]:
                 return table
 
 
+def _slot(columns: list[Column], key: Column, slots: int) -> Column:
+    value = F.when(key.isNull(), F.xxhash64(*columns)).otherwise(F.xxhash64(key))
+    return F.pmod(value, F.lit(slots)).cast("int").alias("slot")
+
+
 def place(rows: DataFrame, key: str, shards: list[str] = SHARDS, slots: int = SLOTS) -> DataFrame:
     """Every row as struct ``row``, with its ``slot`` and the name of its ``shard``.
 
@@ -49,8 +55,7 @@ def place(rows: DataFrame, key: str, shards: list[str] = SHARDS, slots: int = SL
     table = spark.createDataFrame(
         [(slot, shards[s]) for slot, s in enumerate(fill_table(shards, slots))], "slot int, shard string")
     columns = [rows[f"`{c}`"] for c in rows.columns]
-    value = F.when(rows[f"`{key}`"].isNull(), F.xxhash64(*columns)).otherwise(F.xxhash64(rows[f"`{key}`"]))
-    placed = rows.select(F.struct(*columns).alias("row"), F.pmod(value, F.lit(slots)).cast("int").alias("slot"))
+    placed = rows.select(F.struct(*columns).alias("row"), _slot(columns, rows[f"`{key}`"], slots))
     return placed.join(F.broadcast(table), "slot").select("row", "slot", "shard")
 
 
@@ -60,7 +65,19 @@ def write_shards(rows: DataFrame, path: str, key: str, shards: list[str] = SHARD
     placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
 
 
+def read_shards(spark: SparkSession, path: str, schema: StructType, key: str, slots: int = SLOTS) -> DataFrame:
+    """Rows that ``write_shards`` wrote, as struct ``row`` with the ``slot`` of each and the ``shard`` it lies in.
+
+    ``schema`` is that of the rows as they were before.
+    """
+    rows = spark.read.schema(StructType([*schema.fields, StructField("shard", StringType())])).parquet(path)
+    columns = [rows[f"`{c}`"] for c in schema.names]
+    return rows.select(F.struct(*columns).alias("row"), _slot(columns, rows[f"`{key}`"], slots), "shard")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slot and shard of every document."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
-    return place(docs, "doc_id").select("row.doc_id", "row.source", "row.n_chars", "slot", "shard")
+    """Slot, shard and checksum of the text of every document, as read back from the shards."""
+    docs, path = read(spark, data_dir, "documents"), new_folder(spark, "shards")
+    write_shards(docs, path, "doc_id")
+    return read_shards(spark, path, docs.schema, "doc_id").select(
+        "row.doc_id", "row.source", "row.n_chars", "slot", "shard", F.crc32("row.text").alias("text_crc32"))

@@ -252,6 +252,18 @@ def test_shards_are_even_and_stable(spark, odd_texts):
     assert placed.groupBy("row.doc_id").agg(F.countDistinct("shard").alias("n")).where("n > 1").count() == 0
 
 
+def test_shards_hold_whole_documents(spark, odd_texts, tmp_path):
+    docs = frame(spark, odd_texts | {k: " ".join(prose(k)) for k in range(100, 200)})
+    docs, names = docs.union(docs), [f"{k:03d}" for k in range(7)]
+    shard_table.write_shards(docs, str(tmp_path / "shards"), "doc_id", names, 1009)
+    got = shard_table.read_shards(spark, str(tmp_path / "shards"), docs.schema, "doc_id", 1009)
+    want = shard_table.place(docs, "doc_id", names, 1009).select("row", "slot", "shard")
+    assert Counter(map(repr, got.collect())) == Counter(map(repr, want.collect()))
+    docs.withColumn("n_chars", F.length("text")).write.parquet(str(tmp_path / "documents.parquet"))
+    sums = Counter((r.doc_id, r.text_crc32) for r in shard_table.document_shards(spark, str(tmp_path)).collect())
+    assert sums == Counter((r.doc_id, None if r.text is None else zlib.crc32(r.text.encode())) for r in docs.collect())
+
+
 def test_pieces_equal_the_librarys(spark, odd_texts):
     library, model = sentencepiece.SentencePieceProcessor(model_file=PIECE_FILE), transducer.compile_model(PIECE_FILE)
     draw, pieces = random.Random(1), list(model.ids)
