@@ -4,8 +4,8 @@ For every element of a page the text density is its characters per tag, lowered
 that belong to links.  The densities of an element's children are summed, and the element with the largest sum holds
 the article.  The smallest density on the way from there up to the body sets the threshold: other elements that reach a
 share of it, and have dense children of their own, are parts of the article too.  Markup inside running text, such as bold
-type, counts as text.  On a page that marks its articles as such, the search stays
-inside them, and the one it ends in belongs whole.
+type, counts as text.  Where the element found lies in an element marked as an article, or has most of its text in such
+elements, these marks are the borders: every marked article that reaches the threshold belongs whole, and nothing else.
 
 Elements that by their name, class or role are no part of an article (menus, adverts, forms, reader comments and so on)
 are left out before densities are computed.  A form, or an element with such a class or role, that holds most of the
@@ -176,7 +176,7 @@ class Page:
                 size[self.parts[element]] += sum(map(len, text.split()))
         kept, held = {0}, size[0]
         for part in sorted((x for x, label in self.doubtful.items() if label is not None), key=size.get, reverse=True):
-            if part in kept:
+            if part in kept or held and self.ends[part] == part + 1:  # a lone block is wrapped around nothing
                 continue
             if size[part] <= held:
                 break
@@ -216,18 +216,21 @@ class Page:
         for x in range(n - 1, 0, -1):
             if self.tags[x] != "a":
                 sums[self.parents[x]] += density[x]
-        # Where a page marks its articles, the densest of them belongs whole.
-        marked = [x for x in range(n) if self.tags[x] in ("article", "main") and chars[x]]
-        if marked:
-            inside = {y for x in marked for y in range(x, self.ends[x])}
-            first = max(inside, key=lambda x: (sums[x], -x))
-            outer = min(x for x in marked if x <= first < self.ends[x])
-            return [(outer, self.ends[outer])]
         first = max(range(body, n), key=lambda x: (sums[x], -x))
         at, least = first, density[first]
         while at != body:
             at = self.parents[at]
             least = min(least, density[at])
+        marked, end = [], 0
+        for x in range(n):
+            if x >= end and self.tags[x] in ("article", "main") and chars[x]:
+                marked.append(x)
+                end = self.ends[x]
+        found = [x for x in marked if x <= first < self.ends[x]]
+        inside = [x for x in marked if first < x < self.ends[first]]
+        if found or 2 * sum(chars[x] for x in inside) > chars[first]:
+            longest = max(found or inside, key=chars.__getitem__)
+            return [(x, self.ends[x]) for x in marked if x == longest or density[x] >= THRESHOLD_SHARE * least]
         chosen, x = [], body
         while x < n:
             holds_first = x <= first < self.ends[x]

@@ -209,6 +209,15 @@ def test_page_text_keeps_labelled_wrappers_of_the_article():
         assert page_text.main_text(page) == f"{one}\n\n{two}"
 
 
+def test_page_text_takes_articles_by_density():
+    one, two = " ".join(prose(63)), " ".join(prose(64))
+    for page in (
+            f"<body><article><p>{one}</p></article><article><p>{two}</p></article><div>Imprint</div></body>",
+            f"<body><div><p>{one}</p><p>{two}</p></div><article><a href=/>More</a></article></body>"):
+        assert page_text.main_text(page) == f"{one}\n\n{two}"
+    assert page_text.main_text(f"<body><div class=ad>{one}</div><article><h1>A</h1><p>Short.</article>") == "A\n\nShort."
+
+
 def test_passage_attention_learns_from_document_labels(spark, odd_texts):
     # Made-up labels: 0 where one passage in the middle is shouted.
     texts, labels = dict(odd_texts), []
