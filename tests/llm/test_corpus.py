@@ -233,6 +233,15 @@ def test_passage_attention_learns_from_document_labels(spark, odd_texts):
     assert passages.train(docs, table.limit(0)).score([passages.describe(b"x")])[0] == 0.5
 
 
+def test_long_texts_are_scored_in_passages_of_the_same_size():
+    words = prose(70, 30_000)
+    words[20_000:20_100] = ["!!!!"] * 100
+    bag = passages.describe(" ".join(words).encode())
+    assert len(bag) == 300 and np.flatnonzero(bag[:, passages._KIND[ord("!")]] == 1).tolist() == [200]
+    model, bags = passages.AttentionModel(), [bag[:k] for k in range(1, 301)]
+    assert np.allclose(model.score(bags), [model.forward([b])["score"][0] for b in bags])
+
+
 def test_search_agrees_with_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = {k: draw.normal(size=8).tolist() for k in range(400)}
