@@ -24,6 +24,7 @@ from episodia.llm.tables import read, written
 LEAST_GOOD = 0.5  # a host is blocked below this share of good pages,
 CONFIDENCE = 0.95  # if it is this likely to lie below it
 PRIOR_PAGES = (1.0, 1000.0)  # bounds for the weight of a prior
+VOICE = 10  # a host speaks for its domain, and a domain for its suffix, with fewer than so many pages, however many it has
 # Common suffixes of two labels; any other suffix is the last label.
 SUFFIXES = ["co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "org.au", "co.nz", "co.jp", "ne.jp", "or.jp", "com.br",
             "com.cn", "com.mx", "com.tr", "co.in", "co.kr", "co.za", "com.ar", "com.sg"]
@@ -106,12 +107,18 @@ def likely_below(bound: float, good: np.ndarray, bad: np.ndarray) -> np.ndarray:
     return np.clip(np.where(swap, 1 - scale * value, scale * value), 0, 1)
 
 
+def _voice(count: str) -> Column:
+    """``count`` of a row as its parent's share takes it in, so that one large host does not decide for all others."""
+    return F.sum(F.col(count) * VOICE / (F.col("n") + VOICE)).alias(count)
+
+
 def _prior_pages(level: DataFrame) -> float:
-    """Weight of the prior in pages, from how far the counts of a level spread around their expected shares."""
-    even = F.col("n") * F.col("prior") * (1 - F.col("prior"))
-    spread, chance, room = level.agg(
-        F.sum((F.col("n_good") - F.col("n") * F.col("prior")) ** 2), F.sum(even), F.sum((F.col("n") - 1) * even)).first()
-    excess = (spread - chance) / room if room else 0
+    """Weight of the prior in pages, from how far the shares of a level spread around those that its parents suggest."""
+    voice, even = F.col("n") * VOICE / (F.col("n") + VOICE), F.col("prior") * (1 - F.col("prior"))
+    spread, chance, room = level.where("n > 0").agg(
+        F.sum(voice * (F.col("n_good") / F.col("n") - F.col("prior")) ** 2), F.sum(voice * even / F.col("n")),
+        F.sum(voice * even * (1 - 1 / F.col("n")))).first()
+    excess = (spread - chance) / room if room and room > 0 else 0
     least, most = PRIOR_PAGES
     return min(max(1 / excess - 1, least), most) if excess > 0 else most
 
@@ -134,7 +141,7 @@ def reputations(outcomes: DataFrame, hosts: DataFrame | None = None) -> DataFram
     if hosts is not None:
         rows = rows.union(hosts.where("host is not null").select("host", F.lit(0), F.lit(0)))
     counts = with_domain(written(rows.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("n_good")), "hosts"))
-    sums = [F.sum("n").alias("n"), F.sum("n_good").alias("n_good")]
+    sums = [_voice("n"), _voice("n_good")]
     domains = counts.groupBy("domain", "suffix").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
     n, n_good = suffixes.agg(*sums).first()
