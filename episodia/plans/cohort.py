@@ -7,7 +7,9 @@ Steps:
 3. Diagnosis date as the earliest of first code, first high HbA1c, first
    tablet and first insulin, also computed ignoring the year of birth.
 4. Type 1 / type 2 / unclassifiable from insulin, code counts, age at
-   diagnosis and current tablets, reconciling the two diagnosis dates.
+   diagnosis and current tablets, reconciling the diagnosis date with the
+   one that leaves out codes of the birth year; patients whose type or date
+   hangs on those codes can be listed for review.
 5. Profile: demographics, record end, death, linkage, ethnicity, area
    deprivation score.
 """
@@ -23,7 +25,7 @@ from episodia.functions.dates import within_record, years_between
 from episodia.operators.categories import modal_category, recode
 from episodia.operators.codes import newest_version, numeric_codes
 from episodia.plans.biomarkers import clean_series
-from episodia.plans.codes import valid_matches
+from episodia.plans.codes import practice_codes, valid_matches
 from episodia.plans.patients import acceptable_patients, estimated_birth_date, registration, valid_date_lookup
 from episodia.plans.prescriptions import CLASS_FLAGS, diabetes_issues
 from episodia.sources import Extracts
@@ -31,6 +33,9 @@ from episodia.sources.checks import assert_unique
 
 HIGH_HBA1C = 47.5
 DIAG_SOURCES = ["first_code", "first_hba1c", "first_tablet", "first_insulin"]
+# The same sources as the reconciled diagnosis names them.
+FINAL_SOURCES = ["dm_diag_dmcodedate", "dm_diag_hba1cdate", "dm_diag_ohadate", "dm_diag_insdate"]
+YOUNG_ONSET = 35
 FAMILY_HISTORY_TYPE = 4
 NEAR_REGISTRATION_DAYS = 91
 MAX_SHARED_HES_LINKS = 20
@@ -159,90 +164,104 @@ def earliest_diagnosis(x: Extracts) -> DataFrame:
                     "dm_diag_date_all_post_yob": F.least(*[F.col(f"_{s}_post") for s in DIAG_SOURCES]),
                 })
                 .select("patid", *DIAG_SOURCES, "dm_diag_date_all", "dm_diag_date_all_post_yob",
-                        years_between("dm_diag_date_all", "dob").alias("dm_diag_age_all"),
-                        years_between("dm_diag_date_all_post_yob", "dob").alias("dm_diag_age_all_post_yob"),
-                        "dob"))
+                        F.col("_first_code_post").alias("first_code_post_yob"),
+                        years_between("dm_diag_date_all", "dob").alias("dm_diag_age_all"), "dob"))
     return x.derived("earliest_diagnosis", build)
 
 
 def insulin_and_current_tablet(x: Extracts) -> DataFrame:
-    """Insulin within a year of diagnosis (both diagnosis dates); tablets in the last half year of record."""
+    """Insulin within a year of diagnosis; tablets in the last half year of record."""
     def build():
-        diag = earliest_diagnosis(x)
         latest_tablet = (clean_diabetes_scripts(x).filter(F.col("kind") == "tablet")
                          .groupBy("patid").agg(F.max("date").alias("_latest_tablet")))
         end = valid_date_lookup(x).select("patid", "end_date")
-
-        def within_year(diag_col: str) -> Column:
-            return F.when(years_between("first_insulin", diag_col) <= 1, F.lit(1)).cast("int")
-        return (diag.join(latest_tablet, "patid", "left").join(end, "patid", "left")
-                .select("patid", within_year("dm_diag_date_all").alias("ins_in_1_year"),
-                        F.when(years_between("end_date", "_latest_tablet") <= 0.5, F.lit(1)).cast("int")
-                        .alias("current_oha"),
-                        within_year("dm_diag_date_all_post_yob").alias("ins_in_1_year_post_yob")))
+        return (earliest_diagnosis(x).join(latest_tablet, "patid", "left").join(end, "patid", "left")
+                .select("patid", F.when(within_year_of("dm_diag_date_all"), F.lit(1)).alias("ins_in_1_year"),
+                        F.when(years_between("end_date", "_latest_tablet") <= 0.5, F.lit(1)).alias("current_oha")))
     return x.derived("insulin_current_tablet", build)
 
 
-def _type_rule(age: Column, ins_1y: Column, before_reg: Column) -> Column:
-    """Type 1 when insulin-treated with type 1 codes dominating, or no typed codes and young onset."""
-    has_ins = F.col("has_insulin") == 1
-    t1, t2 = F.col("type1_code_count"), F.col("type2_code_count")
-    return F.when(
-        (has_ins & (t1 != 0) & (t2 != 0) & (t1 >= 2 * t2))
-        | (has_ins & (t1 != 0) & (t2 == 0))
-        | (has_ins & (t1 == 0) & (t2 == 0) & (age < 35) & (ins_1y == 1))
-        | (has_ins & (t1 == 0) & (t2 == 0) & (age < 35) & (before_reg == 1) & (F.col("current_oha") == 0)),
-        F.lit("type 1")).otherwise(F.lit("type 2"))
+def within_year_of(diagnosis: str) -> Column:
+    """Whether insulin began before the date in column ``diagnosis`` or up to a year after it."""
+    return years_between("first_insulin", diagnosis) <= 1
 
 
-def diabetes_type(x: Extracts) -> DataFrame:
-    """Type per cohort patient, reconciled between the two diagnosis dates.
+def typed_code_counts(x: Extracts) -> DataFrame:
+    """Records of each cohort patient with a code for type 1 and for type 2, dated or not."""
+    codes = practice_codes(x).filter((F.col("list_name") == "diabetes") & F.col("category").isin("type 1", "type 2")).select(
+        "medcodeid", "category")
+    records = (x.table("observation").join(codes, "medcodeid", "left_semi")
+               .join(diabetes_code_cohort(x), "patid", "left_semi").distinct())
+    return records.join(codes, "medcodeid").groupBy("patid").agg(
+        F.count_if(F.col("category") == "type 1").alias("type1_code_count"),
+        F.count_if(F.col("category") == "type 2").alias("type2_code_count"))
+
+
+def type_by(diagnosis: str) -> Column:
+    """Type of diabetes if it was diagnosed on the date in column ``diagnosis``.
 
-    Patients typed differently by the two dates are unclassifiable; type 2
-    patients still diagnosed in their birth year are left out; type 2
-    patients take the diagnosis fields computed after the birth year.
+    Type 1 needs insulin.  Codes decide where there are any for either type; otherwise it takes a start before the age of
+    35 with insulin soon after, or before registration and without tablets since.  Unknown dates count against type 1.
+    """
+    type_1, type_2 = F.col("type1_code_count"), F.col("type2_code_count")
+    by_codes = (type_1 > 0) & (type_1 >= 2 * type_2)
+    long_on_insulin = (F.col(diagnosis) < F.col("regstartdate")) & F.col("current_oha").isNull()
+    by_course = (type_1 + type_2 == 0) & (years_between(diagnosis, "dob") < YOUNG_ONSET) & (
+        within_year_of(diagnosis) | long_on_insulin)
+    return F.when(F.col("first_insulin").isNotNull() & (by_codes | by_course), "type 1").otherwise("type 2")
+
+
+def type_assessment(x: Extracts) -> DataFrame:
+    """The two diagnosis dates of each cohort patient, the type by each, and the ``problem`` between them.
+
+    ``d1`` is the earliest date of any source.  ``d2`` leaves out codes of the birth year, which often stand for an unknown
+    date.  Problems: ``type_differs``, and for type 2 ``birth_year_diagnosis`` or ``no_later_date`` by ``d2``.
     """
     def build():
-        diag = earliest_diagnosis(x)
-        reg = registration(x).select("patid", "regstartdate", "yob")
-        has_insulin = (clean_diabetes_scripts(x).filter(F.col("kind") == "insulin")
-                       .select("patid").distinct().withColumn("has_insulin", F.lit(1)))
-        typed = (valid_matches(x, ["diabetes"]).join(diabetes_code_cohort(x), "patid", "left_semi")
-                 .groupBy("patid").agg(
-                     F.count(F.when(F.lower("category") == "type 1", 1)).alias("type1_code_count"),
-                     F.count(F.when(F.lower("category") == "type 2", 1)).alias("type2_code_count")))
-        base = (diag.join(reg, "patid", "left").join(has_insulin, "patid", "left").join(typed, "patid", "left")
-                .join(insulin_and_current_tablet(x), "patid", "left")
-                .fillna(0, subset=["has_insulin", "type1_code_count", "type2_code_count", "ins_in_1_year",
-                                   "ins_in_1_year_post_yob", "current_oha"])
-                .withColumns({
-                    "dm_diag_before_reg": (F.col("dm_diag_date_all") < F.col("regstartdate")).cast("int"),
-                    "dm_diag_before_reg_post_yob": (F.col("dm_diag_date_all_post_yob") < F.col("regstartdate")).cast("int"),
-                }))
-        prelim = base.withColumns({
-            "_type": _type_rule(F.col("dm_diag_age_all"), F.col("ins_in_1_year"), F.col("dm_diag_before_reg")),
-            "_type_post": _type_rule(F.col("dm_diag_age_all_post_yob"), F.col("ins_in_1_year_post_yob"),
-                                     F.col("dm_diag_before_reg_post_yob")),
-        })
-        both_t2 = (F.col("_type") == "type 2") & (F.col("_type_post") == "type 2")
-        kept = prelim.filter(~(both_t2 & (F.year("dm_diag_date_all_post_yob") == F.col("yob"))).eqNullSafe(True))
-        t = F.when(F.col("_type") != F.col("_type_post"), F.lit("unclassifiable")).otherwise(F.col("_type"))
-        is_t2 = t == "type 2"
-
-        def pick(c):
-            return F.when(is_t2, F.col(f"{c}_post_yob")).otherwise(F.col(c)).alias(c)
-        return kept.select("patid", t.alias("diabetes_type"), pick("dm_diag_date_all"), pick("dm_diag_age_all"),
-                           pick("dm_diag_before_reg"), pick("ins_in_1_year"), "has_insulin",
-                           "type1_code_count", "type2_code_count", "current_oha", *DIAG_SOURCES)
-    return x.stored("diabetes_type", build, sort_by=["patid"])
+        rows = (earliest_diagnosis(x).join(registration(x).select("patid", "regstartdate", "yob"), "patid", "left")
+                .join(typed_code_counts(x), "patid", "left")
+                .join(insulin_and_current_tablet(x).select("patid", "current_oha"), "patid", "left")
+                .fillna(0, subset=["type1_code_count", "type2_code_count"])
+                .withColumns({"d1": F.col("dm_diag_date_all"), "d2": F.least("first_code_post_yob", *DIAG_SOURCES[1:])}))
+        problem = (F.when(F.col("type_d1") != F.col("type_d2"), "type_differs")
+                   .when((F.col("type_d2") == "type 2") & F.col("d2").isNull(), "no_later_date")
+                   .when((F.col("type_d2") == "type 2") & (F.year("d2") == F.col("yob")), "birth_year_diagnosis"))
+        return rows.withColumns({"type_d1": type_by("d1"), "type_d2": type_by("d2")}).withColumn("problem", problem)
+    return x.stored("type_assessment", build, sort_by=["patid"])
+
+
+def diabetes_type(x: Extracts) -> DataFrame:
+    """Final type and diagnosis of each cohort patient, with the source dates.
+
+    Patients typed differently by the two dates are unclassifiable.  Type 2 patients take the date without codes of the
+    birth year, and are left out if there is none or if it lies in that year.  ``dm_diag_date`` and ``dm_diag_age`` are null
+    for diagnoses of the first weeks after registration, when old ones are entered.
+    """
+    rows = type_assessment(x).filter(F.coalesce("problem", F.lit("type_differs")) == "type_differs")
+    kind = F.when(F.col("problem").isNull(), F.col("type_d1")).otherwise("unclassifiable")
+    late = F.col("diabetes_type") == "type 2"
+    rows = rows.withColumn("diabetes_type", kind).withColumns({
+        "dm_diag_date_all": F.when(late, F.col("d2")).otherwise(F.col("d1")),
+        "dm_diag_dmcodedate": F.when(late, F.col("first_code_post_yob")).otherwise(F.col("first_code")),
+        "dm_diag_hba1cdate": F.col("first_hba1c"), "dm_diag_ohadate": F.col("first_tablet"),
+        "dm_diag_insdate": F.col("first_insulin")})
+    rows = rows.withColumns({"dm_diag_age_all": years_between("dm_diag_date_all", "dob"), "dm_diag_flag": near_registration()})
+    masked = {c: F.when(~F.coalesce("dm_diag_flag", F.lit(False)), F.col(f"{c}_all")) for c in ("dm_diag_date", "dm_diag_age")}
+    flags = {"dm_diag_before_reg": F.col("dm_diag_date_all") < F.col("regstartdate"),
+             "ins_in_1_year": within_year_of("dm_diag_date_all"), "has_insulin": F.col("first_insulin").isNotNull(),
+             "current_oha": F.col("current_oha") == 1}
+    return rows.select(
+        "patid", "diabetes_type", *FINAL_SOURCES, "dm_diag_date_all", diagnosis_source(FINAL_SOURCES).alias("dm_diag_codetype"),
+        "dm_diag_flag", "dm_diag_age_all", *[c.alias(name) for name, c in masked.items()], "type1_code_count",
+        "type2_code_count", *[F.coalesce(c, F.lit(False)).cast("int").alias(name) for name, c in flags.items()])
 
 
 # -- profile ---------------------------------------------------------------------
 
-def diagnosis_source() -> Column:
-    """Number of the first source whose date is the diagnosis date."""
+def diagnosis_source(sources: list[str]) -> Column:
+    """Number of the first column of ``sources`` whose date is the diagnosis date."""
     return F.coalesce(*[F.when(F.col(s) == F.col("dm_diag_date_all"), F.lit(i + 1))
-                        for i, s in enumerate(DIAG_SOURCES)]).cast("int")
+                        for i, s in enumerate(sources)]).cast("int")
 
 
 def near_registration() -> Column:
@@ -264,24 +283,19 @@ def cohort_profile(x: Extracts) -> DataFrame:
                 .select("patid", "gender", "yob", "pracid", "region", "regstartdate", "end_date", "death_date",
                         F.when(F.col("_linked").isNotNull() & (F.col("n_patid_hes") <= MAX_SHARED_HES_LINKS), 1)
                         .otherwise(0).cast("int").alias("with_hes"),
-                        diagnosis_source().alias("diag_source"), near_registration().alias("dm_diag_flag")))
+                        diagnosis_source(DIAG_SOURCES).alias("diag_source"), near_registration().alias("dm_diag_flag")))
     return x.derived("cohort_profile", build)
 
 
 def t1t2_cohort(x: Extracts) -> DataFrame:
-    """Written cohort table: type, diagnosis, demographics, record end, death, linkage, ethnicity, deprivation."""
+    """Written cohort table: type, diagnosis with its source dates, demographics, record end, death, linkage, ethnicity, deprivation."""
     def build():
-        profile = cohort_profile(x)
-        typed = diabetes_type(x).select("patid", "diabetes_type", "dm_diag_date_all", "dm_diag_age_all",
-                                        "dm_diag_before_reg", "ins_in_1_year", "current_oha", "has_insulin",
-                                        "type1_code_count", "type2_code_count", *DIAG_SOURCES)
+        # Source and flag of the profile belong to the first diagnosis date, not to the one that fits the patient's type.
+        profile = cohort_profile(x).drop("diag_source", "dm_diag_flag")
         dob = estimated_birth_date(x).select("patid", "dob")
-        return (typed.join(profile, "patid").join(dob, "patid", "left")
-                .join(ethnicity_table(x), "patid", "left")
-                .join(townsend_score(x).select("patid", "imd2015_10", "tds_2011"), "patid", "left")
-                # Source and flag belong to the date that fits the patient's type.
-                .withColumns({"diag_source": diagnosis_source(), "dm_diag_flag": near_registration()})
-                .drop(*DIAG_SOURCES))
+        return (diabetes_type(x).join(profile, "patid").join(dob, "patid", "left")
+                .join(ethnicity_table(x), "patid", "left").join(ethnicity_groups(x), "patid", "left")
+                .join(townsend_score(x).select("patid", "imd2015_10", "tds_2011"), "patid", "left"))
     return assert_unique(x.stored("t1t2_cohort", build, sort_by=["patid"]), ["patid"], "t1t2_cohort")
 
 
@@ -324,6 +338,18 @@ def diabetes_type_classification_query(spark: SparkSession, data_dir: str) -> Da
     return diabetes_type(Extracts(spark, data_dir))
 
 
+def diabetes_type_exceptions_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose type hangs on codes of their birth year, or whose type 2 diagnosis cannot be dated after it."""
+    return type_assessment(Extracts(spark, data_dir)).filter(F.col("problem").isNotNull()).select(
+        "patid", "problem", "type_d1", "type_d2", "d1", "d2")
+
+
+def reconciled_diagnosis_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diabetes_type(Extracts(spark, data_dir)).select(
+        "patid", "diabetes_type", *FINAL_SOURCES, "dm_diag_date_all", "dm_diag_codetype", "dm_diag_flag", "dm_diag_age_all",
+        "dm_diag_date", "dm_diag_age")
+
+
 def cohort_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_profile(Extracts(spark, data_dir))
 

@@ -127,3 +127,52 @@ SELECT c.patid, r.gender, r.yob, r.pracid, pr.region, r.regstartdate, vd.end_dat
          AS dm_diag_flag
 FROM cohort c JOIN reg r USING (patid) LEFT JOIN practice pr ON pr.pracid = r.pracid
 LEFT JOIN vd USING (patid) LEFT JOIN linkage l USING (patid) LEFT JOIN diag d USING (patid)"""
+
+
+def _type_by(date: str) -> str:
+    return f"""CASE WHEN first_insulin IS NOT NULL AND (
+      (t1 > 0 AND t1 >= 2 * t2)
+      OR (t1 = 0 AND t2 = 0 AND date_diff('day', dob, {date}) / 365.25 < 35
+          AND (date_diff('day', {date}, first_insulin) <= 365.25 OR ({date} < regstartdate AND current_oha IS NULL))))
+    THEN 'type 1' ELSE 'type 2' END"""
+
+
+ASSESSED = COHORT + """,
+typed AS (
+  SELECT o.patid, count(*) FILTER (WHERE n.category = 'type 1') AS t1, count(*) FILTER (WHERE n.category = 'type 2') AS t2
+  FROM (SELECT DISTINCT * FROM observation) o
+  JOIN (SELECT DISTINCT code, category FROM newest WHERE list_name = 'diabetes') n ON CAST(o.medcodeid AS VARCHAR) = n.code
+  GROUP BY o.patid
+),
+options AS (
+  SELECT g.*, f.c_post, r.regstartdate, r.yob, b.dob, coalesce(t.t1, 0) AS t1, coalesce(t.t2, 0) AS t2,
+         g.dm_diag_date_all AS d1, least(f.c_post, g.first_hba1c, g.first_tablet, g.first_insulin) AS d2,
+         CASE WHEN date_diff('day', (SELECT max(date) FROM scripts s WHERE s.patid = g.patid AND s.kind = 'tablet'),
+                             vd.end_date) / 365.25 <= 0.5 THEN 1 END AS current_oha
+  FROM diag g JOIN firsts f USING (patid) JOIN reg r USING (patid) JOIN vd USING (patid) JOIN dob b USING (patid)
+  LEFT JOIN typed t USING (patid)
+),
+types AS (SELECT *, """ + _type_by("d1") + " AS type_d1, " + _type_by("d2") + """ AS type_d2 FROM options),
+assessed AS (
+  SELECT *, CASE WHEN type_d1 <> type_d2 THEN 'type_differs' WHEN type_d1 = 'type 1' THEN NULL
+                 WHEN d2 IS NULL THEN 'no_later_date' WHEN year(d2) = yob THEN 'birth_year_diagnosis' END AS problem
+  FROM types
+)"""
+
+DIABETES_TYPE_EXCEPTIONS_SQL = "WITH " + ASSESSED + "\nSELECT patid, problem, type_d1, type_d2, d1, d2 FROM assessed WHERE problem IS NOT NULL"
+
+RECONCILED_DIAGNOSIS_SQL = "WITH " + ASSESSED + """,
+final AS (
+  SELECT *, CASE WHEN problem IS NULL THEN type_d1 ELSE 'unclassifiable' END AS diabetes_type,
+         CASE WHEN problem IS NULL AND type_d1 = 'type 2' THEN d2 ELSE d1 END AS d,
+         CASE WHEN problem IS NULL AND type_d1 = 'type 2' THEN c_post ELSE first_code END AS code_date
+  FROM assessed WHERE problem IS NULL OR problem = 'type_differs'
+),
+flagged AS (SELECT *, d >= regstartdate AND date_diff('day', regstartdate, d) < 91 AS near FROM final)
+SELECT patid, diabetes_type, code_date AS dm_diag_dmcodedate, first_hba1c AS dm_diag_hba1cdate, first_tablet AS dm_diag_ohadate,
+       first_insulin AS dm_diag_insdate, d AS dm_diag_date_all,
+       CASE d WHEN code_date THEN 1 WHEN first_hba1c THEN 2 WHEN first_tablet THEN 3 WHEN first_insulin THEN 4 END
+         AS dm_diag_codetype,
+       near AS dm_diag_flag, date_diff('day', dob, d) / 365.25 AS dm_diag_age_all,
+       CASE WHEN near IS NOT TRUE THEN d END AS dm_diag_date, CASE WHEN near IS NOT TRUE THEN date_diff('day', dob, d) / 365.25 END AS dm_diag_age
+FROM flagged"""

@@ -61,7 +61,10 @@ def earliest_observation(x: Extracts) -> DataFrame:
 
 
 def estimated_birth_date(x: Extracts) -> DataFrame:
-    """Birth date: 15th of the birth month (1 July without month), or the first record if earlier."""
+    """Birth date: 15th of the birth month (1 July without month), or the first record if earlier.
+
+    Written, since it takes a scan of all observations and most jobs need it.
+    """
     def build():
         reg = registration(x).select("patid", "yob", "mob")
         base = reg.join(valid_date_lookup(x).select("patid"), "patid")
@@ -69,7 +72,7 @@ def estimated_birth_date(x: Extracts) -> DataFrame:
                 .select("patid",
                         F.least(mid_month_of_birth(), F.col("earliest_medcode")).alias("dob"),
                         "earliest_medcode"))
-    return x.derived("birth_date", build)
+    return x.stored("birth_date", build, sort_by=["patid"])
 
 
 def acceptable_patients(x: Extracts) -> DataFrame:
