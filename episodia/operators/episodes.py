@@ -76,3 +76,32 @@ def number_episodes(episodes: DataFrame, entity: str = "patid", cls: str = "drug
             .withColumn("drugline_all",
                         (F.size(F.filter("_firsts", lambda d: d < F.col("_first"))) + 1).cast("int"))
             .drop("_firsts", "_first"))
+
+
+def days_covered(flagged: DataFrame, supply: str = "coverage", entity: str = "patid", cls: str = "drugclass",
+                 date: str = "date") -> DataFrame:
+    """Days of each episode that the ``supply`` of its dated rows covers, and the longest stretch without.
+
+    Supply begins on its date or, while earlier supply of the episode lasts, after that.  After the n-th row it so lasts
+    until the largest value, over all rows up to then, of the row's day plus the supply from that row on.  The last row
+    ends the episode, so its own supply plays no part.  A null supply covers nothing and is counted in ``n_unknown``.
+    """
+    in_class = Window.partitionBy(entity, cls).orderBy(date).rowsBetween(*RUNNING)
+    in_episode = Window.partitionBy(entity, cls, "dstartdate")
+    so_far = in_episode.orderBy(date).rowsBetween(*RUNNING)
+    before = in_episode.orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    rows = flagged.withColumn("dstartdate", F.last(F.when(F.col("dstart"), F.col(date)), ignorenulls=True).over(in_class))
+    rows = rows.withColumns({"_day": F.datediff(date, "dstartdate"),
+                             "_end": F.datediff(F.max(date).over(in_episode), "dstartdate")})
+    open_yet = F.col("_day") < F.col("_end")
+    rows = rows.withColumn("_supply", F.when(open_yet, F.coalesce(F.floor(F.col(supply) + 0.5), F.lit(0))).otherwise(0))
+    rows = rows.withColumn("_total", F.sum("_supply").over(so_far))
+    rows = rows.withColumn("_until", F.col("_total") + F.max(F.col("_day") - F.col("_total") + F.col("_supply")).over(so_far))
+    lasted = F.coalesce(F.max(F.when(F.col("_supply") > 0, F.col("_until"))).over(before), F.lit(0))
+    rows = rows.withColumns({
+        "_covered": F.least("_until", "_end") - F.least(F.col("_until") - F.col("_supply"), "_end"),
+        "_gap": F.greatest(F.col("_day") - lasted, F.lit(0))})
+    return rows.groupBy(entity, cls, "dstartdate").agg(
+        F.max("_end").alias("timeondrug"), F.sum("_covered").cast("int").alias("covered_days"),
+        F.max("_gap").cast("int").alias("longest_gap"),
+        F.count_if(open_yet & F.col(supply).isNull()).cast("int").alias("n_unknown"))

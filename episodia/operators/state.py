@@ -9,7 +9,7 @@ never share a frame row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,8 +47,13 @@ def reconstruct_state(wide: DataFrame, classes: list[str], entity: str = "patid"
         stopped_before = F.sum(F.col(f"dstop_{lk}").cast("int")).over(upto) - F.col(f"dstop_{lk}").cast("int")
         on_cols[f"on_{lk}"] = (started - stopped_before) > 0
     state = wide.withColumns(on_cols)
+
+    def changes(kind: str) -> Column:
+        return sum((F.col(f"{kind}_{k.lower()}").cast("int") for k in classes), F.lit(0))
+
     extra = {
-        "numdrugs": sum((F.col(f"on_{k.lower()}").cast("int") for k in classes), F.lit(0)).cast("int"),
+        # Counted apart from the flags, from the starts and stops of all classes together, so that each checks the other.
+        "numdrugs": (F.sum(changes("dstart")).over(upto) - F.sum(changes("dstop")).over(upto) + changes("dstop")).cast("int"),
         "drugcombo": F.concat_ws("_", *[F.when(F.col(f"on_{k.lower()}"), F.lit(k)) for k in classes]),
         "timetolastpx": F.datediff(F.max(date).over(Window.partitionBy(entity)), F.col(date)),
     }

@@ -16,7 +16,7 @@ with map-side partial aggregation, not a sort of each group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 def _day(c) -> Column:
@@ -45,3 +45,20 @@ def pick_first(df: DataFrame, keys: list[str], order: list[Column], keep: list[s
     return (df.groupBy(*keys)
             .agg(F.min(F.struct(*fields)).alias("_best"))
             .select(*keys, *[F.col(f"_best.{c}").alias(c) for c in keep]))
+
+
+def latest_period(events: DataFrame, periods: DataFrame, entity: str, event_date: str, start: str,
+                  keep: list[str]) -> DataFrame:
+    """Each event with the ``keep`` columns of the entity's latest period that started before it.
+
+    For periods that do not overlap and differ in length.  Events and period starts pass through one running window, so
+    the work grows with their sum.  Events before the first period are left out.
+    """
+    starts = periods.select(entity, F.col(start).alias("_t"), F.lit(1).alias("_kind"), F.struct(*keep).alias("_period"))
+    rows = (events.withColumns({"_t": F.col(event_date), "_kind": F.lit(0)})
+            .unionByName(starts, allowMissingColumns=True))
+    # On one day events come first: a period takes in events from the day after its start.
+    so_far = Window.partitionBy(entity).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.withColumn("_period", F.last("_period", ignorenulls=True).over(so_far))
+            .filter((F.col("_kind") == 0) & F.col("_period").isNotNull())
+            .select(*events.columns, *[F.col(f"_period.{c}").alias(c) for c in keep]))

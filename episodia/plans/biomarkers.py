@@ -183,18 +183,22 @@ def baseline_change(x: Extracts) -> DataFrame:
     return x.derived("baseline_change", build)
 
 
+def first_fall(readings: DataFrame, episodes: DataFrame, ratio: float, after_days: int, out: str) -> DataFrame:
+    """Episodes with a reading at or below ``ratio`` x their ``baseline``, more than ``after_days`` after start, and its first date."""
+    low = ((F.datediff("_date", "dstartdate") > after_days) & (F.col("_value") <= ratio * F.col("baseline"))
+           & (episodes["patid"] == F.col("_patid")))
+    readings = readings.select(F.col("patid").alias("_patid"), F.col("date").alias("_date"), F.col("testvalue").alias("_value"))
+    return episodes.join(readings, low).groupBy(*EP).agg(F.min("_date").alias(out))
+
+
 def egfr_decline(x: Extracts, ratio: float = 0.4, after_days: int = 7) -> DataFrame:
     """First eGFR more than ``after_days`` after start at or below ``ratio`` x baseline."""
     def build():
         base = (baseline_picks(x).filter(F.col("biomarker") == "egfr")
                 .join(first_episodes(x).select(*EP), EP, "left_semi")
                 .select(*EP, F.col("value").alias("baseline")))
-        egfr = egfr_series(x).select("patid", F.col("date").alias("egfr_date"), F.col("testvalue").alias("egfr"))
-        hits = (base.join(egfr, "patid")
-                .filter((F.datediff("egfr_date", "dstartdate") > after_days)
-                        & (F.col("egfr") <= ratio * F.col("baseline")))
-                .groupBy(*EP).agg(F.min("egfr_date").alias("egfr_40_decline_date")))
-        return base.select(*EP).join(hits, EP, "left")
+        return base.select(*EP).join(
+            first_fall(egfr_series(x), base, ratio, after_days, "egfr_40_decline_date"), EP, "left")
     return x.derived("egfr_decline", build)
 
 

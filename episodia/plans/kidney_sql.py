@@ -1,7 +1,7 @@
 """SQL twins of the kidney staging jobs (see ``common_sql``)."""
 
-from episodia.plans.biomarkers_sql import CLEAN_BODY
-from episodia.plans.common_sql import SCRIPT_DAYS_BODY, VALID_DATES
+from episodia.plans.biomarkers_sql import BASELINE_TAIL, CLEAN_BODY
+from episodia.plans.common_sql import COMBOS, SCRIPT_DAYS_BODY, VALID_DATES
 from episodia.plans.events_sql import EVENTS_BODY
 
 STAGES = """,
@@ -79,3 +79,17 @@ SELECT e.patid, e.dstartdate, e.drugclass, p.stage AS preckdstage, p.d AS preckd
        (SELECT min(o.d) FROM long_onsets o WHERE o.patid = e.patid AND o.severity >= 3
           AND date_diff('day', e.dstartdate, o.d) > 7) AS postckdstage345date
 FROM ep e LEFT JOIN pre p ON p.patid = e.patid AND p.dstartdate = e.dstartdate AND p.drugclass = e.drugclass"""
+
+KIDNEY_COMPOSITE_OUTCOME_SQL = "WITH " + COMBOS + CLEAN_BODY + BASELINE_TAIL + EVENTS_TAIL + STAGES + """,
+dated AS (
+  SELECT e.patid, e.dstartdate, e.drugclass,
+         (SELECT min(g.date) FROM egfr g JOIN base b ON b.patid = g.patid
+          WHERE b.patid = e.patid AND b.dstartdate = e.dstartdate AND b.drugclass = e.drugclass AND b.biomarker = 'egfr'
+            AND date_diff('day', e.dstartdate, g.date) > 7 AND g.testvalue <= 0.6 * b.value) AS egfr_fall_date,
+         (SELECT min(stage_5) FROM onsets o WHERE o.patid = e.patid AND date_diff('day', e.dstartdate, stage_5) > 7) AS stage_5_date
+  FROM ep e
+)
+SELECT *, least(egfr_fall_date, stage_5_date) AS outcome_date,
+       CASE WHEN egfr_fall_date = stage_5_date THEN 'both' WHEN coalesce(egfr_fall_date < stage_5_date, stage_5_date IS NULL)
+            AND egfr_fall_date IS NOT NULL THEN 'egfr_fall' WHEN stage_5_date IS NOT NULL THEN 'stage_5' END AS outcome
+FROM dated"""

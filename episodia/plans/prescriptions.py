@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from episodia import CLASSES
 from episodia.functions.dates import within_record
 from episodia.operators.combos import build_combo_episodes, describe_transitions
-from episodia.operators.episodes import build_episodes, flag_episode_bounds, number_episodes
+from episodia.operators.episodes import build_episodes, days_covered, flag_episode_bounds, number_episodes
 from episodia.operators.state import reconstruct_state, widen_script_days
 from episodia.plans.patients import registration, valid_date_lookup
 from episodia.sources import Extracts
@@ -60,17 +60,13 @@ def _positive(c: str):
     return F.when(F.col(c) > 0, F.col(c).cast("double"))
 
 
-def _script_days(x: Extracts, check: Observation | None = None) -> DataFrame:
+def _script_days(x: Extracts, all_issues: Observation, by_kind: Observation) -> DataFrame:
     classified = (product_substances(x).filter(F.col("drugclass").isNotNull())
                          .select("prodcodeid", "drugsubstance", "drugclass"))
     dose = x.lookup("common_dose").select("dosageid", "daily_dose")
-    issues = diabetes_issues(x)
-    if check is not None:
-        kind = x.lookup("product_lookup").select("prodcodeid", (F.col("ins") == 1).alias("_ins"))
-        issues = issues.join(kind, "prodcodeid").observe(
-            check, F.count(F.lit(1)).alias("n_all"),
-            F.count(F.when(F.col("_ins"), 1)).alias("n_insulin"),
-            F.count(F.when(~F.col("_ins"), 1)).alias("n_tablet")).drop("_ins")
+    kind = x.lookup("product_lookup").select("prodcodeid", (F.col("ins") == 1).alias("_ins"))
+    issues = diabetes_issues(x).observe(all_issues, F.count(F.lit(1)).alias("n")).join(kind, "prodcodeid").observe(
+        by_kind, F.count_if("_ins").alias("insulin"), F.count_if(~F.col("_ins")).alias("tablet")).drop("_ins")
     pairs = (issues.filter(F.col("issuedate").isNotNull())
              .join(classified, "prodcodeid").join(dose, "dosageid", "left"))
     days = (pairs.groupBy("patid", F.col("issuedate").alias("date"), "drugclass")
@@ -91,21 +87,20 @@ def _script_days(x: Extracts, check: Observation | None = None) -> DataFrame:
 def script_days(x: Extracts) -> DataFrame:
     """Written script-day table: one row per patient, date and class, with episode flags.
 
-    While it is written, the issue rows feeding it are counted by kind, and
-    tablet plus insulin rows must add up to all rows.
+    While it is written, issues are counted before they meet their products,
+    and again as tablets and as insulin.  A product listed twice or of
+    unknown kind makes the counts differ, which stops the job.
     """
-    check = Observation("diabetes_scripts")
+    all_issues, by_kind = Observation("diabetes_issues"), Observation("issues_by_kind")
     built = []
 
     def build():
         built.append(True)
-        return _script_days(x, check)
+        return _script_days(x, all_issues, by_kind)
 
     table = x.stored("script_days", build, sort_by=["patid", "date"])
-    if built:
-        got = check.get
-        if got and got["n_tablet"] + got["n_insulin"] != got["n_all"]:
-            raise AssertionError(f"tablet and insulin scripts do not add up: {got}")
+    if built and sum(by_kind.get.values()) != all_issues.get["n"]:
+        raise AssertionError(f"{all_issues.get['n']} issues of diabetes products, but by kind {by_kind.get}")
     return table
 
 
@@ -130,6 +125,13 @@ def coverage_ends(x: Extracts) -> DataFrame:
                     F.datediff(end, "dstartdate").alias("timeondrugpluscov"), "drugsubstances"))
 
 
+def episode_days_covered(x: Extracts) -> DataFrame:
+    """Adherence per class episode: days that the prescribed supply covers, their share, and the longest gap."""
+    return days_covered(script_days(x)).select(
+        "patid", "drugclass", "dstartdate", "timeondrug", "covered_days",
+        F.try_divide("covered_days", "timeondrug").alias("covered_share"), "longest_gap", "n_unknown")
+
+
 def prescribing_trends(x: Extracts) -> DataFrame:
     """Patients on each class, their share of all treated patients, and new starts, per year and region.
 
@@ -215,6 +217,10 @@ def episode_coverage_ends_query(spark: SparkSession, data_dir: str) -> DataFrame
     return coverage_ends(Extracts(spark, data_dir))
 
 
+def episode_days_covered_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return episode_days_covered(Extracts(spark, data_dir))
+
+
 def prescribing_trends_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return prescribing_trends(Extracts(spark, data_dir))
 

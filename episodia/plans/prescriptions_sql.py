@@ -68,7 +68,7 @@ _REM = "pc IS NOT NULL AND NOT list_contains(string_split(drugcombo, '_'), '{k}'
 _NADD = "nc IS NOT NULL AND list_contains(string_split(nc, '_'), '{k}') AND NOT list_contains(string_split(drugcombo, '_'), '{k}')"
 _NREM = "nc IS NOT NULL AND NOT list_contains(string_split(nc, '_'), '{k}') AND list_contains(string_split(drugcombo, '_'), '{k}')"
 
-COMBO_TRANSITIONS_SQL = "WITH " + COMBOS + """,
+TRANSITIONS_BODY = """,
 nb AS (
   SELECT *, lag(drugcombo) OVER w AS pc, lead(drugcombo) OVER w AS nc
   FROM combos WINDOW w AS (PARTITION BY patid ORDER BY dcstartdate)
@@ -80,7 +80,8 @@ tr AS (
          """ + _count(_NADD) + """ AS nextadd, """ + _names(_NADD) + """ AS nextadddrug,
          """ + _count(_NREM) + """ AS nextrem, """ + _names(_NREM) + """ AS nextremdrug
   FROM nb
-)
+),
+transitions AS (
 SELECT patid, dcstartdate, "add", adddrug, rem, remdrug, nextadd, nextadddrug, nextrem, nextremdrug,
        ("add" >= 1 AND rem >= 1) AS swap, (nextadd >= 1 AND nextrem >= 1) AS nextswap,
        CASE WHEN "add" >= 1 AND rem >= 1 THEN 'swap' WHEN "add" >= 1 THEN 'add' WHEN rem >= 1 THEN 'remove'
@@ -89,7 +90,9 @@ SELECT patid, dcstartdate, "add", adddrug, rem, remdrug, nextadd, nextadddrug, n
             WHEN nextrem >= 1 THEN 'remove' WHEN nextdcdate = dcstopdate THEN 'stop - end of px'
             ELSE 'stop - break' END AS nextdrugchange,
        ("add" > 1) AS multi_drug_start
-FROM tr"""
+FROM tr
+)"""
+COMBO_TRANSITIONS_SQL = "WITH " + COMBOS + TRANSITIONS_BODY + "\nSELECT * FROM transitions"
 
 EPISODE_COUNTS_BY_CLASS_SQL = "WITH " + SCRIPT_DAYS + """
 SELECT drugclass, drugline_all, count(*) AS n_episodes, count(*) FILTER (WHERE druginstance = 1) AS n_first_instances,
@@ -117,3 +120,31 @@ SELECT u.drugsubstance, count(DISTINCT u.prodcodeid) AS n_products,
        (SELECT count(*) FROM di WHERE di.prodcodeid IN (SELECT prodcodeid FROM unmatched u2
                                                         WHERE u2.drugsubstance = u.drugsubstance)) AS n_scripts
 FROM unmatched u GROUP BY u.drugsubstance"""
+
+EPISODE_DAYS_COVERED_SQL = "WITH RECURSIVE " + SCRIPT_DAYS + """,
+inside AS (
+  SELECT e.patid, e.drugclass, e.dstartdate, e.timeondrug, date_diff('day', e.dstartdate, s.date) AS day, s.coverage,
+         CAST(coalesce(floor(s.coverage + 0.5), 0) AS BIGINT) AS supply,
+         row_number() OVER (PARTITION BY e.patid, e.drugclass, e.dstartdate ORDER BY s.date) AS rn
+  FROM ep e JOIN sdc s ON s.patid = e.patid AND s.drugclass = e.drugclass AND s.date >= e.dstartdate AND s.date < e.dstopdate
+),
+steps AS (
+  SELECT patid, drugclass, dstartdate, 0 AS rn, 0 AS supplied_from, 0 AS until FROM ep
+  UNION ALL
+  SELECT i.patid, i.drugclass, i.dstartdate, i.rn, CASE WHEN supply > 0 THEN greatest(p.until, i.day) ELSE p.until END,
+         CASE WHEN supply > 0 THEN greatest(p.until, i.day) + supply ELSE p.until END
+  FROM steps p JOIN inside i ON i.patid = p.patid AND i.drugclass = p.drugclass AND i.dstartdate = p.dstartdate AND i.rn = p.rn + 1
+),
+spans AS (
+  SELECT *, lag(until, 1, 0) OVER w AS before, lead(rn) OVER w IS NULL AS is_last
+  FROM steps WINDOW w AS (PARTITION BY patid, drugclass, dstartdate ORDER BY rn)
+)
+SELECT e.patid, e.drugclass, e.dstartdate, e.timeondrug,
+       sum(least(s.until, e.timeondrug) - least(s.supplied_from, e.timeondrug)) AS covered_days,
+       CASE WHEN e.timeondrug > 0 THEN sum(least(s.until, e.timeondrug) - least(s.supplied_from, e.timeondrug)) / e.timeondrug END
+         AS covered_share,
+       max(greatest(s.supplied_from - s.before, CASE WHEN is_last THEN e.timeondrug - s.until ELSE 0 END)) AS longest_gap,
+       (SELECT count(*) FROM inside i WHERE i.patid = e.patid AND i.drugclass = e.drugclass AND i.dstartdate = e.dstartdate
+          AND i.coverage IS NULL) AS n_unknown
+FROM ep e JOIN spans s ON s.patid = e.patid AND s.drugclass = e.drugclass AND s.dstartdate = e.dstartdate
+GROUP BY e.patid, e.drugclass, e.dstartdate, e.timeondrug"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from episodia.session import work_dir
 from episodia.sources import Extracts
-from episodia.sources.store import materialise
+from episodia.sources.store import is_complete, write_atomic
 
 
 def tag_rejections(rows: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
@@ -53,10 +53,17 @@ def split_load(raw: DataFrame, key: str, required: list[str], known: DataFrame,
 
 def write_load(spark: SparkSession, folder: str, tagged: DataFrame, columns: list[str],
                sort_by: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Write accepted rows (laid out by patid) and the quarantine; return both as read back."""
-    # One table for both, so the input is read and checked once.
-    rows = materialise(spark, f"{folder}/checked", lambda: tagged, layout_key="patid", sort_by=sort_by)
-    return rows.filter(F.col("reason").isNull()).select(*columns), rows.filter(F.col("reason").isNotNull())
+    """Write accepted rows (laid out by patid) and the quarantine; return both as read back.
+
+    Both are written in one pass over the input, each to a folder of its own below ``folder``.
+    """
+    path, accepted = f"{folder}/loaded", F.col("outcome") == "accepted"
+    if not is_complete(spark, path):
+        rows = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
+        write_atomic(rows.hint("rebalance", "patid").sortWithinPartitions("outcome", *sort_by), path, ["outcome"])
+    schema = tagged.schema.add("outcome", "string")
+    rows = spark.read.schema(schema).parquet(path)
+    return rows.filter(accepted).select(*columns), rows.filter(~accepted).drop("outcome")
 
 
 OBSERVATION_COLUMNS = ["obsid", "patid", "medcodeid", "obsdate", "enterdate", "testvalue", "numunitid", "obstypeid"]

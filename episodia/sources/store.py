@@ -61,8 +61,10 @@ def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None
     """
     spark = df.sparkSession
     # The staging folder starts with "_" so that readers of the parent
-    # folder (partition discovery included) never see partial output.
+    # folder (partition discovery included) never see partial output.  They
+    # do look into such folders if the name holds an equals sign.
     parent, _, name = path.rstrip("/").rpartition("/")
+    name = name.replace("=", "-")
     staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
