@@ -16,13 +16,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from episodia.functions.clinical import convert_units
 from episodia.functions.dates import within_record
-from episodia.sources.publish import read_current
-from episodia.sources.store import is_complete, write_atomic
+from episodia.sources.buckets import BucketedTable
 from episodia.sources.tables import SCHEMAS, read_stream
 from episodia.sources.upsert import replace_by_key
+from episodia.streaming.arrivals import take_in
 
 OBS_COLUMNS = [f.name for f in SCHEMAS["observation"].fields]
 
@@ -50,6 +51,11 @@ def monthly_summary(readings: DataFrame, regions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias("mean_value")))
 
 
+def monthly_table(spark: SparkSession, folder: str) -> BucketedTable:
+    schema = StructType.fromDDL("region int, month date, n_readings long, mean_value double")
+    return BucketedTable(spark, folder, schema, ["month"])
+
+
 def hba1c_monthly_stream(spark: SparkSession, landing: str, codes: DataFrame, valid_dates: DataFrame,
                          regions: DataFrame, limits: tuple[float, float, list[int]], checkpoint: str,
                          store_folder: str, result_folder: str, files_per_batch: int = 1):
@@ -61,19 +67,9 @@ def hba1c_monthly_stream(spark: SparkSession, landing: str, codes: DataFrame, va
     lower, upper, units = limits
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        batch_path = f"{store_folder.rstrip('/')}/batch={batch_id}"
         cleaned = clean_hba1c(batch, codes, valid_dates, lower, upper, units)
-        if not is_complete(session, batch_path):
-            # Rebalanced by month: about one file per month of the batch, large months split.
-            write_atomic(cleaned.hint("rebalance", "month"), batch_path, partition_by=["month"])
-        # A batch without readings leaves no file to take a schema from.
-        touched = session.read.schema(cleaned.schema).parquet(batch_path).select("month").distinct()
-        if touched.isEmpty() and read_current(session, result_folder) is not None:
-            return
-        store = session.read.schema(cleaned.schema).parquet(store_folder)
-        readings = store.join(touched, "month", "left_semi")
-        replace_by_key(session, result_folder, monthly_summary(readings, regions), ["region", "month"])
+        _, readings = take_in(cleaned, store_folder, batch_id, "month")
+        replace_by_key(monthly_table(batch.sparkSession, result_folder), monthly_summary(readings, regions))
 
     stream = read_stream(spark, landing, "observation", files_per_batch)
     return (stream.writeStream.foreachBatch(process)
@@ -82,5 +78,5 @@ def hba1c_monthly_stream(spark: SparkSession, landing: str, codes: DataFrame, va
             .start())
 
 
-def current_monthly(spark: SparkSession, result_folder: str) -> DataFrame | None:
-    return read_current(spark, result_folder)
+def current_monthly(spark: SparkSession, result_folder: str) -> DataFrame:
+    return monthly_table(spark, result_folder).read()

@@ -8,11 +8,13 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from episodia.sources import Extracts
 from episodia.sources.checks import assert_unique
 from episodia.sources.ingest import load_drug_issue, load_hospital_diagnosis, load_observation, normalise_diagnoses
 from episodia.sources.publish import export, latest_attempt, publish, read_current
+from episodia.sources.buckets import BucketedTable
 from episodia.sources.store import materialise
 from episodia.sources.upsert import newest_per_key, replace_by_key, upsert
 
@@ -41,14 +43,14 @@ def test_publish_replaces_without_deleting(spark):
 
 
 def test_upsert_keeps_newest_version_and_is_idempotent(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="ups-"), "obs")
     schema = "obsid long, v string, enterdate date"
-    publish(spark.createDataFrame([(1, "a", D(2010, 1, 1)), (2, "b", D(2010, 1, 1))], schema), folder)
+    table = BucketedTable(spark, os.path.join(tempfile.mkdtemp(prefix="ups-"), "obs"), StructType.fromDDL(schema), ["obsid"])
+    upsert(table, spark.createDataFrame([(1, "a", D(2010, 1, 1)), (2, "b", D(2010, 1, 1))], schema), "enterdate")
     # Made-up delivery: a newer version of 1, an older version of 2, a new key 3 (twice), and a null key.
     delivery = spark.createDataFrame([(1, "a2", D(2016, 1, 1)), (2, "old", D(2009, 1, 1)), (3, "c", D(2016, 1, 1)),
                                       (3, "c", D(2016, 1, 1)), (None, "z", D(2016, 1, 1))], schema)
-    once = sorted(upsert(spark, folder, delivery, "obsid", "enterdate").collect())
-    twice = sorted(upsert(spark, folder, delivery, "obsid", "enterdate").collect())
+    once = sorted(upsert(table, delivery, "enterdate").collect())
+    twice = sorted(upsert(table, delivery, "enterdate").collect())
     assert [(r.obsid, r.v) for r in once] == [(1, "a2"), (2, "b"), (3, "c")]
     assert once == twice
 
@@ -59,12 +61,37 @@ def test_newest_per_key_keeps_different_rows_that_tie(spark):
 
 
 def test_replace_by_key_treats_null_keys_as_keys(spark):
-    folder = os.path.join(tempfile.mkdtemp(prefix="rep-"), "t")
-    publish(spark.createDataFrame([(None, 1), (2, 1)], "k int, n int"), folder)
-    out = replace_by_key(spark, folder, spark.createDataFrame([(None, 5)], "k int, n int"), ["k"])
+    schema = StructType.fromDDL("k int, n int")
+    table = BucketedTable(spark, os.path.join(tempfile.mkdtemp(prefix="rep-"), "t"), schema, ["k"])
+    replace_by_key(table, spark.createDataFrame([(None, 1), (2, 1)], schema))
+    out = replace_by_key(table, spark.createDataFrame([(None, 5)], schema))
     assert sorted((r.k or 0, r.n) for r in out.collect()) == [(0, 5), (2, 1)]
 
 
+def test_a_write_replaces_touched_buckets_only_and_a_stopped_one_nothing(spark, tmp_path):
+    schema = StructType.fromDDL("k long, v string")
+    rows = lambda *keys, v: spark.createDataFrame([(k, v) for k in keys], schema)
+    table = BucketedTable(spark, str(tmp_path / "t"), schema, ["k"], n_buckets=8)
+    assert table.read().count() == 0
+    replace_by_key(table, rows(*range(100), v="old"))
+    before = table.places()
+    replace_by_key(table, rows(5, v="new"))
+    after = table.places()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert sorted((r.k, r.v) for r in table.read().collect()) == [(k, "new" if k == 5 else "old") for k in range(100)]
+
+    def fail(*_):
+        raise OSError("stopped")  # made up: the job ends after writing rows, before they are listed
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("episodia.sources.buckets.publish", fail)
+        with pytest.raises(OSError):
+            replace_by_key(table, rows(*range(100), v="lost"))
+    assert table.places() == after
+    with pytest.raises(ValueError):
+        BucketedTable(spark, str(tmp_path / "t"), schema, ["k"], n_buckets=9).read()
+
+
 def test_assert_unique(spark):
     assert_unique(spark.createDataFrame([(1,), (2,)], "k int"), ["k"], "ok")
     with pytest.raises(AssertionError):

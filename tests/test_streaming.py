@@ -7,8 +7,10 @@ import os
 import tempfile
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
+from episodia.sources.store import write_atomic
 from episodia.sources.tables import SCHEMAS
 from episodia.streaming.first_codes import current_first_codes, first_code_stream
 from episodia.streaming.hba1c_monthly import current_monthly, hba1c_monthly_stream
@@ -41,13 +43,13 @@ def test_first_codes_resume_and_accept_late_records(spark):
                                obs_row(1, 1, 200, D(2010, 5, 1), D(2010, 5, 2)),
                                obs_row(2, 1, 200, D(2021, 5, 1), D(2021, 5, 2)),
                                obs_row(3, 9, 200, D(2010, 5, 1), D(2010, 5, 2))])
-    first_code_stream(spark, landing, codes, valid, f"{run}/ckpt", f"{run}/out").awaitTermination()
+    first_code_stream(spark, landing, codes, valid, f"{run}/ckpt", f"{run}/store", f"{run}/out").awaitTermination()
     got = {(r.patid, r.list_name): (r.first_date, r.n_records) for r in current_first_codes(spark, f"{run}/out").collect()}
     assert got == {(1, "af"): (D(2010, 5, 1), 1)}
     # A late record dated earlier arrives after a restart from the checkpoint.
     land(spark, landing, "b", [obs_row(4, 1, 200, D(2001, 1, 1), D(2019, 1, 1)),
                                obs_row(5, 2, 100, D(2005, 1, 1), D(2019, 1, 1), 50.0)])
-    first_code_stream(spark, landing, codes, valid, f"{run}/ckpt", f"{run}/out").awaitTermination()
+    first_code_stream(spark, landing, codes, valid, f"{run}/ckpt", f"{run}/store", f"{run}/out").awaitTermination()
     got = {(r.patid, r.list_name): (r.first_date, r.n_records) for r in current_first_codes(spark, f"{run}/out").collect()}
     assert got == {(1, "af"): (D(2001, 1, 1), 2), (2, "hba1c"): (D(2005, 1, 1), 1)}
 
@@ -92,3 +94,25 @@ def test_monthly_hba1c_goes_on_after_a_delivery_without_readings(spark):
         hba1c_monthly_stream(spark, landing, hba1c, valid, regions, (20, 195, [96, 97]), f"{run}/ckpt", f"{run}/store",
                              f"{run}/out").awaitTermination()
     assert [tuple(r) for r in current_monthly(spark, f"{run}/out").collect()] == [(4, D(2010, 6, 1), 1, 50.0)]
+
+
+def test_monthly_hba1c_restarts_after_a_half_written_batch(spark):
+    run = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(run, "landing")
+    codes, valid = static_inputs(spark)
+    hba1c = codes.filter(F.col("list_name") == "hba1c").select("medcodeid")
+    regions = spark.createDataFrame([(1, 4)], "patid long, region int")
+    reading = spark.createDataFrame([(1, D(2010, 5, 1))], "patid long, month date")
+
+    def stop_before_rename(*_, **__):
+        raise OSError("stopped")  # made up: the job ends between writing a batch and renaming it
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("episodia.sources.store.is_complete", stop_before_rename)
+        with pytest.raises(OSError):
+            write_atomic(reading, f"{run}/store/batch=0", ["month"])
+    assert any(name.startswith("_staging") for name in os.listdir(f"{run}/store"))
+    land(spark, landing, "a", [obs_row(1, 1, 100, D(2010, 5, 1), D(2010, 5, 2), 50.0, 96)])
+    hba1c_monthly_stream(spark, landing, hba1c, valid, regions, (20, 195, [96, 97]), f"{run}/ckpt", f"{run}/store",
+                         f"{run}/out").awaitTermination()
+    assert [tuple(r) for r in current_monthly(spark, f"{run}/out").collect()] == [(4, D(2010, 5, 1), 1, 50.0)]
