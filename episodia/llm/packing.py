@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from episodia.llm.encoding import encoder
+from episodia.llm.encoding import encoder, portions
 from episodia.llm.tables import read
 
 SEQUENCE_TOKENS = 4096
@@ -112,11 +112,9 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, size: int, end_id:
                                ["sequence_id", "offset", "doc_id", "start", "length", "doc_tokens", "ids"])
 
     for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            some = batch.slice(at, 200)
-            texts = encode([text or "" for text in some.column(1).to_pylist()])
-            for doc_id, ids in zip(some.column(0).to_pylist(), texts):
-                piece = Piece(doc_id, 0, ids + end, len(ids) // 4 + 1)
+        for some in portions(batch, 1):
+            for doc_id, ids in zip(some.column(0).to_pylist(), encode(some.column(1))):
+                piece = Piece(doc_id, 0, bytes(ids) + end, len(ids) // 4 + 1)
                 while piece.length >= size:
                     head, piece = piece.cut(size)
                     packer.full.append([head])

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from episodia.llm.encoding import encoder
+from episodia.llm.encoding import encoder, portions
 from episodia.llm.tables import new_folder, read
 
 END_ID = 2
@@ -35,11 +35,11 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
     encode, end = encoder(tokenizer).encode, np.array([end_id], "<u4").tobytes()
     part, start = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for at in range(0, batch.num_rows, 200):
-            some = batch.slice(at, 200)
-            ids = [i + end for i in encode([text or "" for text in some.column(1).to_pylist()])]
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
-            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
+        for some in portions(batch, 1):
+            ids = encode(some.column(1))
+            ends = np.cumsum([0, *(len(x) // 4 + 1 for x in ids)])
+            data = b"".join(part for x in ids for part in (x, end))
+            values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(data)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
             yield pa.record_batch(
                 [some.column(0), pa.array(np.diff(ends)), pa.array(np.full(len(ids), part, np.int32)),

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -128,8 +129,9 @@ def test_shared_passages_agree_with_brute_force(spark, odd_texts):
 
 def test_word_by_word_ids_equal_those_of_whole_texts(odd_texts):
     whole, texts = Tokenizer.from_file(WORD_FILE), [t or "" for t in odd_texts.values()]
-    texts += ["Don't  they'll 'sad x'S ²3 4½ ÀÉ_x--y İI ΑΣ", "a\x1fb\x85c\xa0d", "é ſ ǅ"]
-    got = encoding.Encoder(WORD_FILE).encode(texts)
+    texts += ["Don't  they'll 'sad x'S ²3 4½ ÀÉ_x--y İI ΑΣ", "a\x1fb\x85c\xa0d", "é ſ ǅ",
+              "ÀÉ_x--y\x0b,'s 'T  Ⱥ \f ", "x" * 5000]
+    got = encoding.Encoder(WORD_FILE).encode(pa.array([None, *texts]))[1:]
     assert [np.frombuffer(g, "<u4").tolist() for g in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
 
 
