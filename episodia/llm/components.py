@@ -32,8 +32,8 @@ def components(edges: DataFrame) -> DataFrame:
     joins, so a node with very many neighbours is no burden to one task, and is written to the shared folder.
     """
     a, b = edges.columns
-    now = edges.where(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    now = written(edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "edges")
     state = None
     while True:
         now = written(_small_star(_large_star(now)), "components")

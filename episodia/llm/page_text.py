@@ -8,8 +8,9 @@ type, counts as text.  Where the element found lies in an element marked as an a
 elements, these marks are the borders: every marked article that reaches the threshold belongs whole, and nothing else.
 
 Elements that by their name, class or role are no part of an article (menus, adverts, forms, reader comments and so on)
-are left out before densities are computed.  A form, or an element with such a class or role, that holds most of the
-page's text outside links stays: it is wrapped around the article, and density decides what in it belongs.
+are left out before densities are computed, however long they are.  One stays if the page's marks show that it is wrapped
+around the article: it holds all elements marked as articles (or, without such marks, all first-level headings), or it is a
+form with menus or a footer in it.  Where nothing outside such elements holds text, the densest of them is let in.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -55,7 +58,16 @@ LABELS_LEFT_OUT = {
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
 HEADERS = {"header", "masthead"}  # left out unless they belong to an article
-ARTICLES = {"article", "main", "body", "html"}
+# A name such as "with-sidebar" describes what stands beside the text.
+BESIDE = {"with", "without", "has", "no"}
+# Text of an article, though its name may say "related" or "search"; these need one of the words below to be left out.
+PROSE = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "figure", "dl"}
+PROSE_LEFT_OUT = {"ad", "ads", "adsense", "advert", "adverts", "advertisement", "advertising", "comment", "comments", "cookie",
+                  "cookies", "newsletter", "sponsor", "sponsored"}
+COMMENTS = {"comment", "comments"}  # an article of this name is one, whatever topics its other names hold
+NO_ARTICLES = {"nav", "head", "button", "select"}
+PAGE = {"main", "body", "html"}
+ARTICLES = {"article", *PAGE}
 THRESHOLD_SHARE = 0.3
 
 
@@ -65,10 +77,16 @@ def _is_never_text(tag: str, in_article: bool) -> bool:
 
 def _doubtful_label(tag: str, attributes: str, in_article: bool) -> frozenset[str] | None:
     """Words of the label if they, or the tag, speak against the element."""
-    if tag in ARTICLES or tag != "form" and "=" not in attributes:
+    if tag in PAGE or tag != "form" and "=" not in attributes:
         return None
-    words = frozenset(w.lower() for value in LABEL.findall(attributes) for w in LABEL_WORD.findall(value))
-    return words if tag == "form" or words & LABELS_LEFT_OUT or not in_article and words & HEADERS else None
+    words: set[str] = set()
+    for value in LABEL.findall(attributes):
+        for name in value.strip("\"'").split():
+            parts = {w.lower() for w in LABEL_WORD.findall(name)}
+            words |= set() if parts & BESIDE else parts
+    against = COMMENTS if tag == "article" else PROSE_LEFT_OUT if tag in PROSE and in_article else LABELS_LEFT_OUT
+    header = tag != "article" and not in_article and words & HEADERS
+    return frozenset(words) if tag == "form" or words & against or header else None
 
 
 class Page:
@@ -80,6 +98,7 @@ class Page:
         self.body = 0
         self.parts = [0]  # the innermost element in doubt that holds each element, or the element itself
         self.doubtful: dict[int, frozenset[str] | None] = {}  # their labels; None if nothing in them can be text
+        self.marked: dict[str, list[int]] = {"article": [], "h1": [], "section": []}
         self._read(source)
         self.left_out = self._leave_out()
 
@@ -96,8 +115,10 @@ class Page:
             if not tag:
                 continue
             tag = tag.lower()
-            if doubts and tag in (("body", "html") if closing else ("article", "main", "body")):
+            if doubts and tag in (("body", "html") if closing else ("main", "body")):
                 del open_[doubts[0][0]:], doubts[:]  # they were never closed
+            while tag == "article" and not closing and doubts and self.tags[open_[doubts[-1][0]]] in NO_ARTICLES:
+                del open_[doubts.pop()[0]:]  # nor was this
             if tag not in INLINE:
                 self.text.append((open_[-1], None))
             same = next((k for k in range(len(doubts) - 1, -1, -1) if doubts[k][1] == tag), None)
@@ -134,6 +155,10 @@ class Page:
             self.parents.append(open_[-1])
             self.ends.append(0)
             self.parts.append(x if in_doubt else self.parts[open_[-1]])
+            if tag in ("nav", "header", "footer", "aside"):
+                self.marked["section"].append(x)
+            elif not in_doubt and tag in ("article", "main", "h1"):
+                self.marked["h1" if tag == "h1" else "article"].append(x)
             if in_doubt:
                 self.doubtful[x] = label
                 doubts.append([len(open_), tag, 1])
@@ -170,42 +195,53 @@ class Page:
         in_link = [False]
         for tag, up in zip(self.tags[1:], self.parents[1:]):
             in_link.append(tag == "a" or in_link[up])
-        size = dict.fromkeys([0, *self.doubtful], 0)
-        for element, text in self.text:
-            if text and not in_link[element]:
-                size[self.parts[element]] += sum(map(len, text.split()))
-        kept, held = {0}, size[0]
-        for part in sorted((x for x, label in self.doubtful.items() if label is not None), key=size.get, reverse=True):
-            if part in kept or held and self.ends[part] == part + 1:  # a lone block is wrapped around nothing
-                continue
-            if size[part] <= held:
+        with_text = {self.parts[x] for x, text in self.text if text and not in_link[x] and not text.isspace()}
+        kept, inner, within = {0}, [], defaultdict(list)
+        for x, label in self.doubtful.items():  # from the outside in
+            around = self.parts[self.parents[x]]
+            if label is not None and around in kept and self._is_wrapper(x):
+                kept.add(x)
+            elif label is not None:
+                within[around].append(x)
+        new = kept
+        while not new & with_text:
+            inner = [x for x in inner if x not in new] + [x for around in new for x in within[around]]
+            if not inner:
                 break
+            densest = inner[0]
+            if len(inner) > 1:
+                density, sums, _ = self._densities([part not in kept and part not in inner for part in self.parts])
+                densest = max(inner, key=lambda x: (max(sums[x:self.ends[x]]), density[x]))
             # Elements with the very same label are blocks of the same text.
-            label = self.doubtful[part]
-            for x in [part, *(x for x, other in self.doubtful.items() if label and other == label)]:
-                while x not in kept:
-                    kept.add(x)
-                    held += size[x]
-                    x = self.parts[self.parents[x]]
+            label = self.doubtful[densest]
+            new = {densest, *(x for x in inner if label and self.doubtful[x] == label)}
+            kept |= new
         left_out = [part not in kept for part in self.parts]
         self.text = [(element, text) for element, text in self.text if not left_out[element]]
         return left_out
 
-    def main_elements(self) -> list[tuple[int, int]]:
-        """Ranges of the elements that make up the article."""
+    def _is_wrapper(self, x: int) -> bool:
+        """Whether marks of the page show that the article lies in ``x``."""
+        marks, sections = self.marked["article"] or self.marked["h1"], self.marked["section"]
+        if marks and x < marks[0] and marks[-1] < self.ends[x]:
+            return True
+        at = bisect(sections, x)
+        return self.tags[x] == "form" and at < len(sections) and sections[at] < self.ends[x]
+
+    def _densities(self, left_out: list[bool]) -> tuple[list[float], list[float], list[int]]:
+        """Density, sum of the children's densities and number of characters of each element."""
         n = len(self.tags)
-        chars, tags, link_chars, link_tags = [0] * n, [int(not out) for out in self.left_out], [0] * n, [0] * n
+        chars, tags, link_chars, link_tags = [0] * n, [int(not out) for out in left_out], [0] * n, [0] * n
         for element, text in self.text:
-            if text:
+            if text and not left_out[element]:
                 chars[element] += len(text) - text.count(" ")
         for x in range(n - 1, 0, -1):
             if self.tags[x] == "a":
-                link_chars[x], link_tags[x] = chars[x], int(not self.left_out[x])
+                link_chars[x], link_tags[x] = chars[x], int(not left_out[x])
             up = self.parents[x]
             for counts in (chars, tags, link_chars, link_tags):
                 counts[up] += counts[x]
-        body = self.body
-        in_links = link_chars[body] / max(1, chars[body])
+        in_links = link_chars[self.body] / max(1, chars[self.body])
         density = [0.0] * n
         for x in range(n):
             if c := chars[x]:
@@ -216,6 +252,12 @@ class Page:
         for x in range(n - 1, 0, -1):
             if self.tags[x] != "a":
                 sums[self.parents[x]] += density[x]
+        return density, sums, chars
+
+    def main_elements(self) -> list[tuple[int, int]]:
+        """Ranges of the elements that make up the article."""
+        n, body = len(self.tags), self.body
+        density, sums, chars = self._densities(self.left_out)
         first = max(range(body, n), key=lambda x: (sums[x], -x))
         at, least = first, density[first]
         while at != body:

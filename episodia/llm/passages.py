@@ -5,8 +5,9 @@ kinds of characters, lengths of words and lines, and how much of it came up befo
 weighs the passages, and the weighted sum of their encodings gives the document's score.  Only documents carry labels;
 training finds out which passages matter.
 
-Scoring reads whole texts, in passages of the same size at every length.  Training uses a bounded sample of the labelled
-documents, ``TRAINING_DOCS``, chosen by a hash of their ids, and a bounded number of passages for each.
+Training and scoring both read whole texts, in passages of the same size at every length.  Training uses a bounded sample
+of the labelled documents, ``TRAINING_DOCS``, chosen by a hash of their ids.  It holds about 110 bytes for each of their
+passages in memory.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from episodia.llm.tables import read
 TRAINING_DOCS = 6_000
 FOLDS = 5
 PASSAGE_WORDS = 100
-TRAINING_PASSAGES = 64  # longer texts get longer passages in training, which holds its sample in memory
 SCORED_PASSAGES = 20_000  # about as many are scored at once
 ACCEPT = 0.3
 
@@ -35,18 +35,13 @@ for _k, _chars in enumerate(_KINDS):
 FEATURES = len(_KINDS) + 1 + 4
 
 
-def describe(text: bytes, most: int | None = None) -> np.ndarray:
-    """A row of features for each passage of a UTF-8 text; an empty text is one passage of zeros.
-
-    With ``most``, a text that would have more passages gets that many longer ones.
-    """
+def describe(text: bytes) -> np.ndarray:
+    """A row of features for each passage of a UTF-8 text; an empty text is one passage of zeros."""
     words = text.split()
     if not words:
         return np.zeros((1, FEATURES), np.float32)
     n = len(words)
     count = -(-n // PASSAGE_WORDS)
-    if most:
-        count = min(most, count)
     passage = np.arange(n) * count // n
     lengths = np.fromiter(map(len, words), np.int64, n)
     kinds = _KIND[np.frombuffer(b"".join(words), np.uint8)]
@@ -150,7 +145,7 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = [describe(t or b"", TRAINING_PASSAGES).ravel().tobytes() for t in batch.column(2).to_pylist()]
+            bags = [describe(t or b"").ravel().tobytes() for t in batch.column(2).to_pylist()]
             yield pa.record_batch([*batch.columns[:2], pa.array(bags, pa.binary())], ["doc_id", "quality", "bag"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
@@ -166,7 +161,10 @@ def train(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
 
 
 def score(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """Every row of ``docs`` as struct ``row`` with its ``score`` from 0 to 1; a null text counts as empty."""
+    """Every row of ``docs`` as struct ``row`` with its ``score`` from 0 to 1; a null text counts as empty.
+
+    Each row is scored by itself, so repeated rows get equal scores.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

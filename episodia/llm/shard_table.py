@@ -59,10 +59,19 @@ def place(rows: DataFrame, key: str, shards: list[str] = SHARDS, slots: int = SL
     return placed.join(F.broadcast(table), "slot").select("row", "slot", "shard")
 
 
+def _folder_column(columns: list[str]) -> str:
+    """Name under which the shard stands beside the rows' own columns: ``shard``, or with underscores if that is taken."""
+    name, taken = "shard", {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def write_shards(rows: DataFrame, path: str, key: str, shards: list[str] = SHARDS, slots: int = SLOTS) -> None:
     """Write ``rows`` as Parquet with a folder for each shard."""
-    placed = place(rows, key, shards, slots).select("row.*", "shard")
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    folder = _folder_column(rows.columns)
+    placed = place(rows, key, shards, slots).select("row.*", F.col("shard").alias(folder))
+    placed.hint("rebalance", folder).write.partitionBy(folder).parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: StructType, key: str, slots: int = SLOTS) -> DataFrame:
@@ -70,9 +79,10 @@ def read_shards(spark: SparkSession, path: str, schema: StructType, key: str, sl
 
     ``schema`` is that of the rows as they were before.
     """
-    rows = spark.read.schema(StructType([*schema.fields, StructField("shard", StringType())])).parquet(path)
+    folder = _folder_column(schema.names)
+    rows = spark.read.schema(StructType([*schema.fields, StructField(folder, StringType())])).parquet(path)
     columns = [rows[f"`{c}`"] for c in schema.names]
-    return rows.select(F.struct(*columns).alias("row"), _slot(columns, rows[f"`{key}`"], slots), "shard")
+    return rows.select(F.struct(*columns).alias("row"), _slot(columns, rows[f"`{key}`"], slots), F.col(folder).alias("shard"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

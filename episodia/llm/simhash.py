@@ -180,11 +180,16 @@ def near_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group, that with the smallest ``doc_id``; rows without a ``doc_id`` stay."""
-    gone = near_groups(docs, shingle_words, max_bits).where("doc_id <> component_id").select("doc_id").distinct()
-    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    rows = rows.join(gone, rows["row"]["doc_id"] == gone["doc_id"], "left_anti")
-    return rows.select("row.*")
+    """The first row of each group, in the order in which ``docs`` comes.
+
+    Rows are told apart by their place, so repeated rows, and different texts with one ``doc_id`` or none, are judged like
+    all others.
+    """
+    rows = written(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                               F.monotonically_increasing_id().alias("at")), "rows")
+    groups = near_groups(rows.select(F.col("at").alias("doc_id"), "row.text"), shingle_words, max_bits)
+    gone = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("at"))
+    return rows.join(gone, "at", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

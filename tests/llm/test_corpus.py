@@ -101,6 +101,10 @@ def test_near_copies_keep_one_document(spark, odd_texts):
     assert (groups[1], groups[2], groups[3], groups[5], groups[6], groups[7]) == (1, 1, 1, 5, 5, 7)
     kept = {r.doc_id for r in simhash.drop_near_copies(frame(spark, odd_texts)).collect()}
     assert kept == {1, 4, 5, 7, 8, None}
+    # Repeated rows, one id for two texts, and copies without an id.
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "e f g h"), (2, "E f g h"), (None, "i j k l"), (None, "i j k l")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == ["a b c d", "e f g h", "i j k l"]
 
 
 def test_shared_passages_agree_with_brute_force(spark, odd_texts):
@@ -211,6 +215,23 @@ def test_page_text_keeps_labelled_wrappers_of_the_article():
         assert page_text.main_text(page) == f"{one}\n\n{two}"
 
 
+def test_page_text_leaves_long_extras_out():
+    # Made-up pages: a short article beside more text that is not part of it.
+    short, long = "A short article.", "".join(f"<p>{' '.join(prose(k))}</p>" for k in range(65, 70))
+    comments = f"<section id=comments><article class='comment x'>{long}</article></section>"
+    for page in (
+            f"<body><article><p>{short}</p></article><div class=comments>{long}</div></body>",
+            f"<body><div><p>{short}</p></div><div class=ad>{long}</div></body>",
+            f"<body><div class='post'><p>{short}</p></div><div class='widget sidebar'>{long}</div></body>",
+            f"<body><article class='post tag-social'><p>{short}</p>{comments}</article></body>",
+            f"<body><nav>Menu <article><p>{short}</p></article>{comments}</body>",
+            f"<body><div class='page-menu'><h1>{short}</h1></div>{comments}</body>"):
+        assert page_text.main_text(page) == short
+    named = f"<article><p>{short}</p><p class=related>One.</p><h2 id=search-results>Two</h2><p class=ad>Buy!</p></article>"
+    assert page_text.main_text(named) == f"{short}\n\nOne.\n\nTwo"
+    assert page_text.main_text("<div class=ad>" * 2000 + short) == short
+
+
 def test_page_text_takes_articles_by_density():
     one, two = " ".join(prose(63)), " ".join(prose(64))
     for page in (
@@ -239,7 +260,7 @@ def test_long_texts_are_scored_in_passages_of_the_same_size():
     words = prose(70, 30_000)
     words[20_000:20_100] = ["!!!!"] * 100
     bag = passages.describe(" ".join(words).encode())
-    assert len(bag) == 300 and np.flatnonzero(bag[:, passages._KIND[ord("!")]] == 1).tolist() == [200]
+    assert len(bag) == 300 and not np.any(bag[:, -1] > np.log1p(100) / 5 + 1e-6) and np.flatnonzero(bag[:, passages._KIND[ord("!")]] == 1).tolist() == [200]
     model, bags = passages.AttentionModel(), [bag[:k] for k in range(1, 301)]
     assert np.allclose(model.score(bags), [model.forward([b])["score"][0] for b in bags])
 
@@ -279,6 +300,10 @@ def test_shards_hold_whole_documents(spark, odd_texts, tmp_path):
     got = shard_table.read_shards(spark, str(tmp_path / "shards"), docs.schema, "doc_id", 1009)
     want = shard_table.place(docs, "doc_id", names, 1009).select("row", "slot", "shard")
     assert Counter(map(repr, got.collect())) == Counter(map(repr, want.collect()))
+    named = docs.select("doc_id", F.lit("mine").alias("shard"))
+    shard_table.write_shards(named, str(tmp_path / "named"), "doc_id", names, 1009)
+    got = shard_table.read_shards(spark, str(tmp_path / "named"), named.schema, "doc_id", 1009)
+    assert {r.row.shard for r in got.collect()} == {"mine"} and set(names).issuperset(r.shard for r in got.collect())
     docs.withColumn("n_chars", F.length("text")).write.parquet(str(tmp_path / "documents.parquet"))
     sums = Counter((r.doc_id, r.text_crc32) for r in shard_table.document_shards(spark, str(tmp_path)).collect())
     assert sums == Counter((r.doc_id, None if r.text is None else zlib.crc32(r.text.encode())) for r in docs.collect())
