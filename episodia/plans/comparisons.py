@@ -4,6 +4,8 @@
 * Event rates after starting one class against another, each divided by the
   same patients' rate before starting (prior event rate ratio).  What makes
   patients of one class ill more often before treatment cancels out.
+* Event rates of two classes after weighting their patients so that both
+  groups are alike at the start.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from episodia import CLASSES
 from episodia.operators.survival import event_free_survival
+from episodia.operators.weighting import overlap_weights
 from episodia.operators.windows import window_join
 from episodia.plans.dataset import first_instance_episodes
 from episodia.plans.events import concept_events, prepost_features
@@ -22,6 +25,10 @@ from episodia.sources import Extracts
 EP = ["patid", "dstartdate", "drugclass"]
 OUTCOMES = ["heartfailure", "myocardialinfarction", "stroke"]
 RATE_DAYS = 365
+# What two classes are made alike in: age, calendar year, line of therapy, sex and the number of earlier conditions.
+PREDICTORS = ["age_at_start", "start_year", "drugline_all", "male", "n_prior"]
+PAIR = ["outcome", "drugclass", "comparator"]
+MIN_EPISODES = 10
 
 
 def follow_up(x: Extracts) -> DataFrame:
@@ -93,11 +100,52 @@ def prior_event_rate_ratio(x: Extracts) -> DataFrame:
                     rate((sums[1], sums[2]), (sums[3], sums[0])).alias("rate_ratio")))
 
 
+def comparison_weights(x: Extracts) -> DataFrame:
+    """Written weights per outcome, pair of classes and followed episode; ``first`` marks episodes of ``drugclass``."""
+    def build():
+        prior = prepost_features(x).filter("predrug").groupBy(*EP).agg(F.count(F.lit(1)).alias("n_prior"))
+        known = (first_instance_episodes(x).select(*EP, "age_at_start", "drugline_all", F.year("dstartdate").alias("start_year"))
+                 .join(registration(x).select("patid", (F.col("gender") == 1).cast("int").alias("male")), "patid")
+                 .join(prior, EP, "left").fillna(0, subset=["n_prior"]))
+        rows = x.stored("followed_starts", lambda: follow_up(x).join(known, EP), sort_by=EP)
+        other = F.explode(F.array(*map(F.lit, CLASSES)))
+        pairs = (rows.withColumnRenamed("drugclass", "own").withColumn("other", other).filter(F.col("own") != F.col("other"))
+                 .select("outcome", F.least("own", "other").alias("drugclass"), F.greatest("own", "other").alias("comparator"),
+                         (F.col("own") < F.col("other")).alias("first"), "patid", "dstartdate", "event", "day", *PREDICTORS))
+        return overlap_weights(pairs, PAIR, "first", PREDICTORS, MIN_EPISODES)
+    return x.stored("comparison_weights", build, layout_key=None)
+
+
+def comparison_balance(x: Extracts) -> DataFrame:
+    """Written means of each predictor in both classes of a pair, before and after weighting."""
+    def build():
+        values = F.inline(F.array(*[F.struct(F.lit(p).alias("predictor"), F.col(p).cast("double").alias("value")) for p in PREDICTORS]))
+        weighted = F.try_divide(F.sum(F.col("weight") * F.col("value")), F.sum("weight"))
+        return (comparison_weights(x).select(*PAIR, "first", "weight", values).groupBy(*PAIR, "first", "predictor")
+                .agg(F.avg("value").alias("mean"), weighted.alias("weighted_mean")))
+    return x.stored("comparison_balance", build, layout_key=None)
+
+
+def balanced_event_rates(x: Extracts) -> DataFrame:
+    """Events per 1,000 years followed in both classes of a pair, as if alike patients had started them."""
+    comparison_balance(x)
+    first = {"drugclass": F.col("first"), "comparator": ~F.col("first")}
+    total = lambda c, side: F.sum(F.when(side, F.col("weight") * F.col(c).cast("double")))
+    rates = comparison_weights(x).groupBy(*PAIR).agg(
+        *[F.count_if(side).alias(f"n_{name}") for name, side in first.items()],
+        *[F.try_divide(1000 * total("event", side), total("day", side) / 365.25).alias(f"rate_{name}") for name, side in first.items()])
+    return rates.withColumn("rate_ratio", F.try_divide("rate_drugclass", "rate_comparator"))
+
+
 # -- registered queries -------------------------------------------------------
 
 def event_free_survival_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_free_survival(follow_up(Extracts(spark, data_dir)), ["drugclass", "outcome"])
 
 
+def balanced_event_rates_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balanced_event_rates(Extracts(spark, data_dir))
+
+
 def prior_event_rate_ratio_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return prior_event_rate_ratio(Extracts(spark, data_dir))

@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from episodia.session import work_dir
-from episodia.sources.store import fingerprint, materialise
-from episodia.sources.tables import FIXED_TABLES, SCHEMAS, read_table, table_path
+from episodia.sources.store import fingerprint, materialise, materialise_buckets
+from episodia.sources.tables import FIXED_TABLES, SCHEMAS, read_file, read_table, table_path
 
 
 def parameters(build) -> str:
@@ -38,16 +38,21 @@ class Extracts:
     inputs resumes from them.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, store_root: str | None = None, files: dict[str, str] | None = None):
+        """``files`` names tables that lie elsewhere than in ``data_dir``, such as those of another release."""
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self._memo: dict[str, DataFrame] = {}
         self._store_root = store_root
+        self._files = files or {}
         self._key: str | None = None
 
     # -- sources -----------------------------------------------------------
+    def table_path(self, name: str) -> str:
+        return self._files.get(name) or table_path(self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
+        return read_file(self.spark, self.table_path(name), name)
 
     def lookup(self, name: str) -> DataFrame:
         """A fixed lookup table; the planner broadcasts it if its size in bytes allows."""
@@ -65,7 +70,7 @@ class Extracts:
     @property
     def key(self) -> str:
         if self._key is None:
-            paths = [table_path(self.data_dir, n) for n in sorted(SCHEMAS)]
+            paths = [self.table_path(n) for n in sorted(SCHEMAS)]
             self._key = fingerprint(self.spark, paths, extra=self.data_dir + code_version())
         return self._key
 
@@ -83,5 +88,11 @@ class Extracts:
                                            layout_key=layout_key, sort_by=sort_by)
         return self._memo[name]
 
+    def bucketed(self, name: str, build, key: str = "patid") -> DataFrame:
+        """Written table ``name`` in buckets by ``key`` that the planner knows, so two of them join without a shuffle."""
+        if name not in self._memo:
+            self._memo[name] = materialise_buckets(self.spark, self.store_path(name), build, key)
+        return self._memo[name]
+
 
 __all__ = ["Extracts", "read_table", "SCHEMAS"]

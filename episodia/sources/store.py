@@ -53,9 +53,11 @@ def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
     return digest.hexdigest()[:16]
 
 
-def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 buckets: tuple[int, str] | None = None) -> str:
     """Write ``df`` to ``path`` via a fresh staging folder and a rename.
 
+    ``buckets`` is the number of buckets and the column by which rows are cut into them, as the planner does it.
     Returns ``path``.  If another writer completed the table first, its
     output is kept and the staging folder is left for the operator to clear.
     """
@@ -69,7 +71,13 @@ def write_atomic(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
+    if buckets:
+        # Spark writes buckets only into named tables.  Dropping the name leaves the files.
+        name_for_now = f"writing_{uuid.uuid4().hex}"
+        writer.bucketBy(*buckets).sortBy(buckets[1]).option("path", staging).format("parquet").saveAsTable(name_for_now)
+        spark.sql(f"DROP TABLE {name_for_now}")
+    else:
+        writer.parquet(staging)
     fs, src = _jvm_fs(spark, staging)
     _, dst = _jvm_fs(spark, path)
     parent = dst.getParent()
@@ -105,3 +113,22 @@ def materialise(spark: SparkSession, path: str, build, layout_key: str | None =
     if not is_complete(spark, path):
         raise OSError(f"{path} is incomplete")
     return spark.read.parquet(path)
+
+
+def materialise_buckets(spark: SparkSession, path: str, build, key: str) -> DataFrame:
+    """Return the table below ``path`` in as many buckets by ``key`` as a shuffle has partitions, written first if absent.
+
+    A session with another number of shuffle partitions writes buckets of its own, since tables only join without a shuffle
+    if their buckets match.  Each bucket is one file, so no key may hold a large share of the rows; patients do not.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = f"{path.rstrip('/')}-{n}-buckets"
+    if not is_complete(spark, path):
+        write_atomic(build().repartition(n, key), path, buckets=(n, key))
+    name = "buckets_" + hashlib.sha1(path.encode()).hexdigest()
+    if not spark.catalog.tableExists(name):
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n} BUCKETS "
+                  f"LOCATION '{location}'")
+    return spark.table(name)

@@ -58,7 +58,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one extract with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_file(spark, table_path(data_dir, name), name)
+
+
+def read_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the extract ``name`` from a path of its own."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
