@@ -3,8 +3,12 @@
 A query's terms are the components of its vector.  Each shard of the searched vectors keeps the range of every
 component, which bounds what a term can add to a score.  Terms are taken by falling bound.  Those at the end that
 together stay below the k-th best score found so far are non-essential: no vector gets into the result on their
-account.  All vectors are scored on the leading essential terms; the other terms are probed only for vectors whose
-score so far plus the bound of what is left can still compete.
+account.
+
+A shard's vectors are gone through in portions, first those that lead in the query's strongest terms.  The essential terms
+choose the candidates of a portion: those whose score on them, with the bound of all others, can still compete.  Only for
+these are the other terms probed, and they go on dropping out.  Each portion raises the k-th best score, so more terms become
+non-essential for the next.  Vectors are dense, so a term's postings are a row of the shard's matrix.
 
 Queries and searched vectors meet in cells of bounded size, one for each shard and block of queries, and the best of
 each cell are merged at the end.
@@ -23,6 +27,7 @@ from episodia.llm.tables import read
 
 SHARD_ROWS = 8_192
 QUERY_ROWS = 16_384
+PORTION = 2_048
 TERMS_AT_ONCE = 12
 
 
@@ -60,25 +65,34 @@ def best(query: np.ndarray, own: int, terms: np.ndarray, ids: np.ndarray, low: n
     bound = np.maximum(query * low, query * high)
     order = np.argsort(-bound)
     left = np.append(np.cumsum(bound[order][::-1])[::-1], 0)  # bound of the terms from each place on
-    # A first k-th best score comes from the vectors that lead in the strongest terms.
     first = np.unique(leaders[order[:4]])
-    first = first[ids[first] != own]
-    scores = query @ terms[:, first]
-    least = np.partition(scores, -k)[-k] if len(first) >= k else -np.inf
-    essential = int(np.argmax(left < least)) if (left < least).any() else len(order)
-    at, done = np.flatnonzero(ids != own), 0
-    score = np.zeros(len(at), terms.dtype)
-    while done < len(order):
-        # Essential terms in large steps for all; beyond them only what still competes is left to probe.
-        step = order[done:done + TERMS_AT_ONCE] if done < essential else order[done:done + 2 * TERMS_AT_ONCE]
-        rows = terms[step] if len(at) > 0.5 * terms.shape[1] else terms[np.ix_(step, at)]
-        part = query[step] @ rows
-        score += part if len(part) == len(at) else part[at]
-        done += len(step)
-        stay = score + left[done] >= least
-        at, score = at[stay], score[stay]
-    top = np.lexsort((ids[at], -score))[:k]
-    return ids[at[top]], score[top]
+    others = np.ones(len(ids), bool)
+    others[first] = False
+    top, top_score, least = np.zeros(0, ids.dtype), np.zeros(0, terms.dtype), -np.inf
+    others &= ids != own
+    for start in [None, *range(0, len(ids), PORTION)]:
+        if start is None:
+            at = first[ids[first] != own]
+        else:
+            at = start + np.flatnonzero(others[start:start + PORTION])
+        essential = int(np.argmax(left < least)) if (left < least).any() else len(order)
+        score, done = np.zeros(len(at), terms.dtype), 0
+        while done < len(order) and len(at):
+            # Essential terms come in steps too, as a vector may drop out before the last of them.
+            step = order[done:min(done + TERMS_AT_ONCE, essential if done < essential else len(order))]
+            if not done and start is not None:
+                score = (query[step] @ terms[step, start:start + PORTION])[at - start]
+            else:
+                score = score + query[step] @ terms[np.ix_(step, at)]
+            done += len(step)
+            stay = score + left[done] >= least
+            at, score = at[stay], score[stay]
+        top, top_score = np.append(top, ids[at]), np.append(top_score, score)
+        best_ones = np.lexsort((top, -top_score))[:k]
+        top, top_score = top[best_ones], top_score[best_ones]
+        if len(top) == k:
+            least = top_score[-1]
+    return top, top_score
 
 
 def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:

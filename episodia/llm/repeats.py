@@ -1,13 +1,14 @@
-"""Passages that several documents share, found with sparse suffix arrays.
+"""Passages that several documents share, found by their sparse suffixes.
 
 A passage counts if ``min_words`` words or more in a row occur in two documents.  Comparing the suffixes at all words
 of a corpus would be too much, so only those at minimisers are kept: of the runs of ``HEAD_WORDS`` words that start in a
 window, the one with the smallest hash.  The choice depends on the window's words alone, so equal windows keep equal
 suffixes wherever they stand.
 
-1. Suffixes are ordered by the hash of their first words and, among equals, by the hash of their surroundings: all words
-   of the windows that chose them.  Neighbours in this order that agree on both share those windows whole.
-2. Neighbours that agree on their first words only are extended to the left and to the right: the windows around the
+1. Suffixes are grouped by the hash of their first words and, among equals, by the hash of their surroundings: all words
+   of the windows that chose them.  Those that agree on both share these windows whole.  (Neighbours in the order of letters
+   would not do: the best match to the right of a suffix need not be the one that also agrees to its left.)
+2. Suffixes that agree on their first words only are extended to the left and to the right: the windows around the
    suffix are compared one by one, which gives the exact word at which a passage begins and ends.
 3. Touching windows of a document are joined to passages.
 

@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding by shortest paths through a weighted transducer.
 
-``compile_model`` turns a model file into a transducer: the normaliser (white space marks, leading mark), an arc for
-each piece, and byte arcs for characters that no piece covers.  Encoding composes it with the text, which gives a
+``compile_model`` turns a model file into a transducer: the normaliser (its rules for characters, white space marks, leading
+mark), an arc for each piece, and byte arcs for characters that no piece covers.  Encoding composes it with the text, which gives a
 lattice of all ways to cut the text into pieces, and takes the path of least weight (the tropical semiring: weights add
 up along a path, the smallest total wins).
 
@@ -33,7 +33,33 @@ from episodia.llm.tables import read
 MARK = "▁"  # stands for a space
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-CACHED_PARTS = 500_000
+CACHED_PARTS = 500_000  # parts that are remembered,
+LONGEST_CACHED = 64  # unless they are longer than this
+
+# Units of the trie that holds a model's normaliser rules: a flag for a value, the label, and where the children start.
+LEAF, LABEL = 1 << 8, 1 << 31 | 0xFF
+
+
+def _normaliser_rules(charsmap: bytes) -> dict[str, str]:
+    """Texts and what each becomes, from a double-array trie followed by the results, each ended by a zero byte."""
+    if not charsmap:
+        return {}
+    size = int.from_bytes(charsmap[:4], "little")
+    units, results = np.frombuffer(charsmap, "<u4", size // 4, 4), charsmap[4 + size:]
+    below = lambda at: at ^ ((units[at] >> 10) << ((units[at] & 1 << 9) >> 6)).astype(np.int64)
+    nodes, keys, rules, labels = below(np.zeros(1, np.int64)), [b""], {}, np.arange(1, 256)
+    while len(nodes):
+        at = nodes[:, None] ^ labels
+        inside = at < len(units)
+        found = inside & (units[np.where(inside, at, 0)] & np.uint32(LABEL) == labels)
+        rows, columns = np.nonzero(found)
+        at = at[rows, columns]
+        nodes, keys = below(at), [keys[r] + bytes([labels[c]]) for r, c in zip(rows.tolist(), columns.tolist())]
+        for k in np.flatnonzero(units[at] & LEAF).tolist():
+            start = int(units[nodes[k]]) & 0x7FFFFFFF
+            rules[keys[k].decode()] = results[start:results.index(b"\0", start)].decode()
+    return rules
+
 
 # Parts composed by this Python process, for each model; tasks that follow in the same process find them.
 _KNOWN: dict[str, dict[str, bytes]] = {}
@@ -43,11 +69,15 @@ class Transducer:
     def __init__(self, model: bytes):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         rules, kind = proto.normalizer_spec, proto.trainer_spec.model_type
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
-            raise ValueError("only models that keep characters and white space as they are can be compiled")
+        if not rules.escape_whitespaces:
+            raise ValueError("only models that mark white space can be compiled")
         if kind not in (UNIGRAM, BPE) or proto.trainer_spec.treat_whitespace_as_suffix or any(
                 p.type == USER for p in proto.pieces):
             raise ValueError("only plain unigram and BPE models can be compiled")
+        self.rules = _normaliser_rules(rules.precompiled_charsmap)
+        self.ruled = re.compile(f"[{re.escape(''.join({r[0] for r in self.rules}))}]") if self.rules else None
+        self.longest_rule = max(map(len, self.rules), default=0)
+        self.one_space = rules.remove_extra_whitespaces
         self.prefix = MARK if rules.add_dummy_prefix else ""
         self.bpe = kind == BPE
         self.ids = {p.piece: k for k, p in enumerate(proto.pieces) if p.type == NORMAL}
@@ -58,6 +88,7 @@ class Transducer:
                         else proto.trainer_spec.unk_surface.encode() if p.type == UNKNOWN
                         else p.piece.replace(MARK, " ").encode() for p in proto.pieces]
         self.longest = max(map(len, self.ids))
+        self.uncovered = max(self.weight[k] for k in self.ids.values()) + 10  # weight of a character without a piece
         self.parts = self._parts()
         self.key = hashlib.sha1(model).hexdigest()
         if self.bpe:
@@ -125,7 +156,7 @@ class Transducer:
                     total[end], best[end] = total[start] + self.weight[ids[piece]], piece
             if best[end] is None or part[end - 1] not in ids and not self.bpe:
                 # No piece covers this character.
-                cost = total[end - 1] + max(self.weight[k] for k in ids.values()) + 10 if not self.bpe else 0
+                cost = 0 if self.bpe else total[end - 1] + self.uncovered
                 if best[end] is None or cost < total[end]:
                     best[end], total[end] = part[end - 1], cost
         path, at = [], n
@@ -145,8 +176,22 @@ class Transducer:
                 out.append(self.unknown)
         return np.array(out, "<i4").tobytes()
 
+    def normalise(self, text: str) -> str:
+        """``text`` by the model's rules, of which the longest that fits applies at each place."""
+        if self.ruled:
+            out, at = [], 0
+            while found := self.ruled.search(text, at):
+                start = found.start()
+                fits = (text[start:start + n] for n in range(self.longest_rule, 0, -1))
+                source = next((t for t in fits if t in self.rules), None)
+                out += [text[at:start], text[start] if source is None else self.rules[source]]
+                at = start + len(source or " ")
+            text = "".join([*out, text[at:]])
+        return re.sub(" +", " ", text).strip(" ") if self.one_space else text
+
     def encode(self, text: str) -> bytes:
         """Piece ids as little-endian 32-bit integers."""
+        text = self.normalise(text)
         if not text:
             return b""
         known = _KNOWN.setdefault(self.key, {})
@@ -155,9 +200,13 @@ class Transducer:
         for part in new:
             known[part] = self._encode_part(part)
         ids = b"".join(map(known.__getitem__, parts))
-        if len(known) > CACHED_PARTS:
-            for part in new:
+        full = len(known) > CACHED_PARTS
+        for part in new:
+            if full or len(part) > LONGEST_CACHED:
                 del known[part]
+        if not self.byte:  # characters in a row that no piece covers are one unknown piece
+            unknown = np.frombuffer(ids, "<i4") == self.unknown
+            ids = np.frombuffer(ids, "<i4")[~(unknown & np.append(False, unknown[:-1]))].tobytes()
         return ids
 
     def decode(self, ids: bytes) -> str:
@@ -187,8 +236,8 @@ def _encode(batches: Iterator[pa.RecordBatch], model: Transducer) -> Iterator[pa
 def encode(docs: DataFrame, model: Transducer) -> DataFrame:
     """``doc_id``, piece ``ids``, ``n_ids`` and whether decoding them gives the text back (``restored``).
 
-    A null text counts as empty and has no ids.  Only a text that holds the white space mark itself is not restored:
-    the mark comes back as a space.
+    A null text counts as empty and has no ids.  A text that holds the white space mark itself is not restored, as the mark
+    comes back as a space, nor is one that the model's normaliser changes.  Repeated rows get equal ids.
     """
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         partial(_encode, model=model), "doc_id long, ids array<int>, n_ids long, restored boolean")

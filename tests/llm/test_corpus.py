@@ -333,3 +333,12 @@ def test_unigram_model_takes_the_best_path():
     library, model = sentencepiece.SentencePieceProcessor(model_proto=data), transducer.Transducer(data)
     for text in ("ab", "abab ba", "b  bab", "aabbabab", "aba"):
         assert np.frombuffer(model.encode(text), "<i4").tolist() == library.encode(text)
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    proto.normalizer_spec.precompiled_charsmap = sentencepiece_model_pb2.ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
+    for one_space in (True, False):
+        proto.normalizer_spec.remove_extra_whitespaces = one_space
+        data = proto.SerializeToString()
+        library, model = sentencepiece.SentencePieceProcessor(model_proto=data), transducer.Transducer(data)
+        for text in ("", "  ", " ＡB\u3000\tab  ", "ａｂ①㎏ ÅA\u030a bﬁ", "x\u200b\x07\n\nAb", "\u00a0a\u0308\u0323b", "가각 ㌔ ab"):
+            assert np.frombuffer(model.encode(text), "<i4").tolist() == library.encode(text)
+            assert model.normalise(text).replace(" ", "▁") == library.normalize(text).removeprefix("▁" * bool(model.normalise(text)))
