@@ -27,7 +27,7 @@ from episodia.llm.tables import read
 
 SHARD_ROWS = 8_192
 QUERY_ROWS = 16_384
-PORTION = 2_048
+PORTION = 4_096
 TERMS_AT_ONCE = 12
 
 
@@ -66,33 +66,34 @@ def best(query: np.ndarray, own: int, terms: np.ndarray, ids: np.ndarray, low: n
     order = np.argsort(-bound)
     left = np.append(np.cumsum(bound[order][::-1])[::-1], 0)  # bound of the terms from each place on
     first = np.unique(leaders[order[:4]])
-    others = np.ones(len(ids), bool)
+    first = first[ids[first] != own]
+    score = query @ terms[:, first]
+    others = ids != own
     others[first] = False
-    top, top_score, least = np.zeros(0, ids.dtype), np.zeros(0, terms.dtype), -np.inf
-    others &= ids != own
-    for start in [None, *range(0, len(ids), PORTION)]:
-        if start is None:
-            at = first[ids[first] != own]
-        else:
-            at = start + np.flatnonzero(others[start:start + PORTION])
+    top, top_score, least = ids[first], score, -np.inf
+    for start in range(0, len(ids), PORTION):
+        best_ones = np.lexsort((top, -top_score))[:k]
+        top, top_score = top[best_ones], top_score[best_ones]
+        if len(top) == k:
+            least = top_score[-1]
         essential = int(np.argmax(left < least)) if (left < least).any() else len(order)
-        score, done = np.zeros(len(at), terms.dtype), 0
+        portion = terms[:, start:start + PORTION]
+        at, done = np.flatnonzero(others[start:start + PORTION]), 0
+        score = np.zeros(len(at), terms.dtype)
         while done < len(order) and len(at):
             # Essential terms come in steps too, as a vector may drop out before the last of them.
-            step = order[done:min(done + TERMS_AT_ONCE, essential if done < essential else len(order))]
-            if not done and start is not None:
-                score = (query[step] @ terms[step, start:start + PORTION])[at - start]
+            step = order[done:min(done + TERMS_AT_ONCE, essential)] if done < essential else order[done:done + 2 * TERMS_AT_ONCE]
+            if 2 * len(at) > portion.shape[1]:  # cheaper than picking the candidates first
+                score = score + (query[step] @ portion[step])[at]
             else:
-                score = score + query[step] @ terms[np.ix_(step, at)]
+                score = score + query[step] @ portion[np.ix_(step, at)]
             done += len(step)
             stay = score + left[done] >= least
-            at, score = at[stay], score[stay]
-        top, top_score = np.append(top, ids[at]), np.append(top_score, score)
-        best_ones = np.lexsort((top, -top_score))[:k]
-        top, top_score = top[best_ones], top_score[best_ones]
-        if len(top) == k:
-            least = top_score[-1]
-    return top, top_score
+            if not stay.all():
+                at, score = at[stay], score[stay]
+        top, top_score = np.append(top, ids[start + at]), np.append(top_score, score)
+    best_ones = np.lexsort((top, -top_score))[:k]
+    return top[best_ones], top_score[best_ones]
 
 
 def _search(queries: pa.Table, vectors: pa.Table, k: int) -> pa.Table:
