@@ -12,7 +12,7 @@ Law: accepted rows plus distinct rejected rows equal the distinct input rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from episodia.session import work_dir
@@ -28,10 +28,16 @@ def tag_rejections(rows: DataFrame, checks: list[tuple[str, Column]]) -> DataFra
     return rows.withColumn("reason", reason)
 
 
-def conflicting_keys(distinct_rows: DataFrame, key: str) -> DataFrame:
-    """Keys carried by more than one distinct row (the versions disagree)."""
-    return (distinct_rows.groupBy(key).count().filter(F.col("count") > 1)
-            .select(key, F.lit(True).alias("_conflict")))
+def distinct_versions(raw: DataFrame, key: str) -> DataFrame:
+    """Distinct rows, with ``_conflict`` where more than one of them carries the same key (the versions disagree).
+
+    Rows are dealt out by key once, which brings repeats and versions together.  Rows without a key are spread.
+    """
+    group = [key, "_spread"]
+    spread = F.when(F.col(key).isNull(), F.xxhash64(*raw.columns))
+    rows = raw.withColumn("_spread", spread).repartition(*group).distinct()
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*group))
+    return rows.withColumn("_conflict", F.col(key).isNotNull() & (versions > 1)).drop("_spread")
 
 
 def known_ids(df: DataFrame, column: str = "patid") -> DataFrame:
@@ -41,9 +47,7 @@ def known_ids(df: DataFrame, column: str = "patid") -> DataFrame:
 def split_load(raw: DataFrame, key: str, required: list[str], known: DataFrame,
                extra_checks: list[tuple[str, Column]] = ()) -> DataFrame:
     """Distinct rows of ``raw`` tagged with a rejection reason (null = accepted)."""
-    rows = raw.distinct()
-    tagged = (rows.join(known, "patid", "left")
-              .join(conflicting_keys(rows.filter(F.col(key).isNotNull()), key), key, "left"))
+    tagged = distinct_versions(raw, key).join(known, "patid", "left")
     checks = [("missing_" + c, F.col(c).isNull()) for c in required]
     checks += [("unknown_patient", F.col("_known").isNull())]
     checks += list(extra_checks)
@@ -60,7 +64,7 @@ def write_load(spark: SparkSession, folder: str, tagged: DataFrame, columns: lis
     path, accepted = f"{folder}/loaded", F.col("outcome") == "accepted"
     if not is_complete(spark, path):
         rows = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-        write_atomic(rows.hint("rebalance", "patid").sortWithinPartitions("outcome", *sort_by), path, ["outcome"])
+        write_atomic(rows.repartition("patid").sortWithinPartitions("outcome", *sort_by), path, ["outcome"])
     schema = tagged.schema.add("outcome", "string")
     rows = spark.read.schema(schema).parquet(path)
     return rows.filter(accepted).select(*columns), rows.filter(~accepted).drop("outcome")

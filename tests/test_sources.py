@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from episodia.plans.prescriptions import diabetes_issues
 from episodia.sources import Extracts
 from episodia.sources.checks import assert_unique
-from episodia.sources.ingest import load_drug_issue, load_hospital_diagnosis, load_observation, normalise_diagnoses
+from episodia.sources.ingest import distinct_versions, load_drug_issue, load_hospital_diagnosis, load_observation, normalise_diagnoses
 from episodia.sources.publish import export, latest_attempt, publish, read_current
 from episodia.sources.buckets import BucketedTable
 from episodia.sources.store import materialise
@@ -138,3 +139,27 @@ def test_tables_are_kept_apart_by_the_parameters_of_their_job(spark, data_root,
 def test_white_space_around_a_diagnosis_code_is_dropped(spark):
     rows = spark.createDataFrame([("\ti21 ", " 11\n"), ("\t", None)], "icd string, admimeth string")
     assert [tuple(r) for r in normalise_diagnoses(rows).collect()] == [("I21", "11"), ("", None)]
+
+
+def test_written_tables_neither_pass_through_the_driver_nor_move_again(spark, tmp_path):
+    x = Extracts(spark, str(tmp_path), store_root=str(tmp_path / "store"))
+    rows = spark.range(1000).selectExpr("id % 97 as patid", "id")
+    a, b = x.stored("a", lambda: rows), x.stored("b", lambda: rows.withColumnRenamed("id", "other"), sort_by=["patid", "other"])
+    joined = a.join(b.groupBy("patid").agg(F.max("other").alias("last")), "patid")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == 1000
+
+
+def test_repeats_are_removed_where_all_rows_of_a_patient_lie(spark, data_root):
+    plan = diabetes_issues(Extracts(spark, f"{data_root}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    above, shuffled, below = plan.partition("REPARTITION_BY_NUM")
+    # A table of distinct rows before the shuffle would grow with the files that one task reads.
+    assert shuffled and "Aggregate" in above and above.count("Exchange") == 1 and "Aggregate" not in below
+
+
+def test_versions_of_a_record_are_found_in_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (2, 6), (None, 7), (None, 8), (None, 8)], "k int, v int")
+    found = distinct_versions(rows, "k")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert set(found.collect()) == {(1, 5, False), (2, 5, True), (2, 6, True), (None, 7, False), (None, 8, False)}
+    assert found.count() == 5
