@@ -15,7 +15,7 @@ EPISODE = ["druginstance", "timetochange", "timetoaddrem", "multi_drug_start"]
 def _beside_episodes(x: Extracts, records: DataFrame) -> DataFrame:
     """``records`` paired with the episodes of their patient.
 
-    Both sides are stored in the same buckets by patient, so they join where they lie.  A patient's pairs number episodes
+    Both sides are stored in the same buckets by patient, so records join where they lie.  A patient's pairs number episodes
     times records, whose days the calendar bounds.
     """
     episodes = x.bucketed("episodes_by_patient", lambda: episode_context(x).select("patid", "dstartdate", "drugclass", *EPISODE))
@@ -26,15 +26,15 @@ def _beside_episodes(x: Extracts, records: DataFrame) -> DataFrame:
 
 def episode_readings(x: Extracts) -> DataFrame:
     """Written pairs of episodes and biomarker readings."""
-    readings = x.bucketed("readings_by_patient", lambda: measurement_series(x).select(
-        "patid", F.lit("reading").alias("source"), F.col("biomarker").alias("record"), "date", F.col("testvalue").alias("value")))
+    readings = measurement_series(x).select(
+        "patid", F.lit("reading").alias("source"), F.col("biomarker").alias("record"), "date", F.col("testvalue").alias("value"))
     return x.stored("episode_readings", lambda: _beside_episodes(x, readings), layout_key=None)
 
 
 def episode_events(x: Extracts) -> DataFrame:
     """Written pairs of episodes and coded events."""
-    events = x.bucketed("events_by_patient", lambda: concept_events(x).select(
-        "patid", "source", F.col("concept").alias("record"), "date", F.lit(None).cast("double").alias("value")))
+    events = concept_events(x).select(
+        "patid", "source", F.col("concept").alias("record"), "date", F.lit(None).cast("double").alias("value"))
     return x.stored("episode_events", lambda: _beside_episodes(x, events), layout_key=None)
 
 
