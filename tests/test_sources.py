@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from episodia.plans.biomarkers import baseline_picks
+from episodia.plans.events import med_features
 from episodia.plans.prescriptions import diabetes_issues
-from episodia.sources import Extracts
+from episodia.sources import Extracts, ingest, store
 from episodia.sources.checks import assert_unique
 from episodia.sources.ingest import distinct_versions, load_drug_issue, load_hospital_diagnosis, load_observation, normalise_diagnoses
 from episodia.sources.publish import export, latest_attempt, publish, read_current
@@ -163,3 +166,24 @@ def test_versions_of_a_record_are_found_in_one_shuffle(spark):
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert set(found.collect()) == {(1, 5, False), (2, 5, True), (2, 6, True), (None, 7, False), (None, 8, False)}
     assert found.count() == 5
+
+
+def written_plan(monkeypatch, table, build):
+    """Plan by which ``build`` writes the table whose folder starts with ``table``."""
+    plans = {}
+    write = store.write_atomic
+
+    def noting(df, path, *args, **options):
+        plans[os.path.basename(path)] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, path, *args, **options)
+
+    for module in (store, ingest):
+        monkeypatch.setattr(module, "write_atomic", noting)
+    build()
+    plan, = [p for name, p in plans.items() if name.startswith(table)]
+    return plan
+
+
+def test_readings_meet_episodes_where_both_are_stored(spark, data_root, tmp_path, monkeypatch):
+    x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
+    assert "Exchange" not in written_plan(monkeypatch, "baseline_picks", lambda: baseline_picks(x))
