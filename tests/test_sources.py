@@ -187,3 +187,10 @@ def written_plan(monkeypatch, table, build):
 def test_readings_meet_episodes_where_both_are_stored(spark, data_root, tmp_path, monkeypatch):
     x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
     assert "Exchange" not in written_plan(monkeypatch, "baseline_picks", lambda: baseline_picks(x))
+
+
+def test_medication_features_stay_with_their_patients(spark, data_root, tmp_path):
+    x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
+    plan = med_features(x)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(patid" in plan and "med_list" in plan
+    assert not re.search(r"Exchange hashpartitioning\(patid#\d+L?, med_list", plan)
