@@ -28,26 +28,29 @@ def tag_rejections(rows: DataFrame, checks: list[tuple[str, Column]]) -> DataFra
     return rows.withColumn("reason", reason)
 
 
-def distinct_versions(raw: DataFrame, key: str) -> DataFrame:
+def distinct_versions(raw: DataFrame, key: str, n_tasks: int | None = None) -> DataFrame:
     """Distinct rows, with ``_conflict`` where more than one of them carries the same key (the versions disagree).
 
     Rows are dealt out by key once, which brings repeats and versions together.  Rows without a key are spread.
+    ``n_tasks`` keeps Spark from joining the portions into ones that are too large for a task's memory.
     """
     group = [key, "_spread"]
     spread = F.when(F.col(key).isNull(), F.xxhash64(*raw.columns))
-    rows = raw.withColumn("_spread", spread).repartition(*group).distinct()
+    rows = raw.withColumn("_spread", spread).repartition(*[n_tasks] if n_tasks else [], *group).distinct()
     versions = F.count(F.lit(1)).over(Window.partitionBy(*group))
     return rows.withColumn("_conflict", F.col(key).isNotNull() & (versions > 1)).drop("_spread")
 
 
-def known_ids(df: DataFrame, column: str = "patid") -> DataFrame:
-    return df.select(column).filter(F.col(column).isNotNull()).distinct().withColumn("_known", F.lit(True))
+def mark_known(x: Extracts, rows: DataFrame, people: str) -> DataFrame:
+    """``rows`` dealt out by patient, as they are then written, with ``_known`` for patients in the table ``people``."""
+    known = x.by_patient(x.table(people).select("patid").filter(F.col("patid").isNotNull())).distinct()
+    return x.by_patient(rows).join(known.withColumn("_known", F.lit(True)).hint("merge"), "patid", "left")
 
 
-def split_load(raw: DataFrame, key: str, required: list[str], known: DataFrame,
+def split_load(x: Extracts, table: str, key: str, required: list[str],
                extra_checks: list[tuple[str, Column]] = ()) -> DataFrame:
-    """Distinct rows of ``raw`` tagged with a rejection reason (null = accepted)."""
-    tagged = distinct_versions(raw, key).join(known, "patid", "left")
+    """Distinct rows of ``table`` tagged with a rejection reason (null = accepted)."""
+    tagged = mark_known(x, distinct_versions(x.table(table), key, x.n_buckets), "patient")
     checks = [("missing_" + c, F.col(c).isNull()) for c in required]
     checks += [("unknown_patient", F.col("_known").isNull())]
     checks += list(extra_checks)
@@ -55,16 +58,16 @@ def split_load(raw: DataFrame, key: str, required: list[str], known: DataFrame,
     return tag_rejections(tagged, checks).drop("_known", "_conflict")
 
 
-def write_load(spark: SparkSession, folder: str, tagged: DataFrame, columns: list[str],
+def write_load(x: Extracts, folder: str, tagged: DataFrame, columns: list[str],
                sort_by: list[str]) -> tuple[DataFrame, DataFrame]:
     """Write accepted rows (laid out by patid) and the quarantine; return both as read back.
 
     Both are written in one pass over the input, each to a folder of its own below ``folder``.
     """
-    path, accepted = f"{folder}/loaded", F.col("outcome") == "accepted"
+    spark, path, accepted = x.spark, f"{folder}/loaded", F.col("outcome") == "accepted"
     if not is_complete(spark, path):
         rows = tagged.withColumn("outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-        write_atomic(rows.repartition("patid").sortWithinPartitions("outcome", *sort_by), path, ["outcome"])
+        write_atomic(x.by_patient(rows).sortWithinPartitions("outcome", *sort_by), path, ["outcome"])
     schema = tagged.schema.add("outcome", "string")
     rows = spark.read.schema(schema).parquet(path)
     return rows.filter(accepted).select(*columns), rows.filter(~accepted).drop("outcome")
@@ -77,16 +80,14 @@ DIAGNOSIS_COLUMNS = ["patid", "spno", "admidate", "admimeth", "epistart", "icd",
 
 
 def load_observation(x: Extracts, folder: str) -> tuple[DataFrame, DataFrame]:
-    tagged = split_load(x.table("observation"), "obsid", ["obsid", "patid", "medcodeid"],
-                        known_ids(x.table("patient")))
-    return write_load(x.spark, folder, tagged, OBSERVATION_COLUMNS, ["patid", "obsdate"])
+    tagged = split_load(x, "observation", "obsid", ["obsid", "patid", "medcodeid"])
+    return write_load(x, folder, tagged, OBSERVATION_COLUMNS, ["patid", "obsdate"])
 
 
 def load_drug_issue(x: Extracts, folder: str) -> tuple[DataFrame, DataFrame]:
     negative = [("negative_quantity", F.col("quantity") < 0), ("negative_duration", F.col("duration") < 0)]
-    tagged = split_load(x.table("drug_issue"), "issueid", ["issueid", "patid", "prodcodeid"],
-                        known_ids(x.table("patient")), negative)
-    return write_load(x.spark, folder, tagged, DRUG_ISSUE_COLUMNS, ["patid", "issuedate"])
+    tagged = split_load(x, "drug_issue", "issueid", ["issueid", "patid", "prodcodeid"], negative)
+    return write_load(x, folder, tagged, DRUG_ISSUE_COLUMNS, ["patid", "issuedate"])
 
 
 def trimmed(column: str) -> Column:
@@ -100,14 +101,13 @@ def normalise_diagnoses(df: DataFrame) -> DataFrame:
 
 
 def load_hospital_diagnosis(x: Extracts, folder: str) -> tuple[DataFrame, DataFrame]:
-    rows = normalise_diagnoses(x.table("hospital_diagnosis")).distinct()
-    tagged = rows.join(known_ids(x.table("linkage")), "patid", "left")
+    tagged = mark_known(x, normalise_diagnoses(x.table("hospital_diagnosis")), "linkage").distinct()
     checks = [("missing_patid", F.col("patid").isNull()),
               ("missing_epistart", F.col("epistart").isNull()),
               ("missing_icd", F.col("icd").isNull() | (F.col("icd") == "")),
               ("not_linked", F.col("_known").isNull())]
     tagged = tag_rejections(tagged, checks).drop("_known")
-    return write_load(x.spark, folder, tagged, DIAGNOSIS_COLUMNS, ["patid", "epistart"])
+    return write_load(x, folder, tagged, DIAGNOSIS_COLUMNS, ["patid", "epistart"])
 
 
 def ingest_folder(x: Extracts, table: str) -> str:

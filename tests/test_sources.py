@@ -194,3 +194,9 @@ def test_medication_features_stay_with_their_patients(spark, data_root, tmp_path
     plan = med_features(x)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(patid" in plan and "med_list" in plan
     assert not re.search(r"Exchange hashpartitioning\(patid#\d+L?, med_list", plan)
+
+
+def test_a_load_deals_out_its_rows_in_portions_of_a_fixed_size(spark, data_root, tmp_path, monkeypatch):
+    x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
+    plan = written_plan(monkeypatch, "loaded", lambda: load_drug_issue(x, str(tmp_path / "load")))
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
