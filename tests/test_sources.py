@@ -200,3 +200,10 @@ def test_a_load_deals_out_its_rows_in_portions_of_a_fixed_size(spark, data_root,
     x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
     plan = written_plan(monkeypatch, "loaded", lambda: load_drug_issue(x, str(tmp_path / "load")))
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
+
+
+def test_versions_are_compared_after_one_shuffle_by_key(spark):
+    rows = spark.range(100).selectExpr("id % 7 as k", "id as v", "id % 3 as ver")
+    plan = newest_per_key(rows, "k", "ver")._jdf.queryExecution().executedPlan().toString()
+    # Both sides of the join take their rows from one and the same shuffle.
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2
