@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from episodia.plans.biomarkers import baseline_picks
+from episodia.plans.cohort import t1t2_cohort
 from episodia.plans.events import med_features
 from episodia.plans.prescriptions import diabetes_issues
 from episodia.sources import Extracts, ingest, store
@@ -189,6 +190,13 @@ def test_readings_meet_episodes_where_both_are_stored(spark, data_root, tmp_path
     assert "Exchange" not in written_plan(monkeypatch, "baseline_picks", lambda: baseline_picks(x))
 
 
+def test_cohort_rows_lie_in_portions_of_a_fixed_size(spark, data_root, tmp_path, monkeypatch):
+    x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
+    plan = written_plan(monkeypatch, "t1t2_cohort", lambda: t1t2_cohort(x))
+    by_patient = re.findall(r"Exchange hashpartitioning\(patid#.*", plan)
+    assert by_patient and all(f", {x.n_buckets}), REPARTITION_BY_NUM" in line for line in by_patient)
+
+
 def test_medication_features_stay_with_their_patients(spark, data_root, tmp_path):
     x = Extracts(spark, f"{data_root}/sf0.001", store_root=str(tmp_path))
     plan = med_features(x)._jdf.queryExecution().executedPlan().toString()
