@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 import time
 
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from episodia.sources.store import write_atomic
 from episodia.sources.tables import SCHEMAS
-from episodia.streaming.first_codes import current_first_codes, first_code_stream
+from episodia.streaming.arrivals import take_in
+from episodia.streaming.first_codes import MATCH_COLUMNS, current_first_codes, first_code_stream, first_dates
 from episodia.streaming.hba1c_monthly import current_monthly, hba1c_monthly_stream
 
 D = dt.date
@@ -54,6 +56,20 @@ def test_first_codes_resume_and_accept_late_records(spark):
     assert got == {(1, "af"): (D(2001, 1, 1), 2), (2, "hba1c"): (D(2005, 1, 1), 1)}
 
 
+def test_kept_matches_move_once_in_portions_by_patient(spark, tmp_path):
+    # Made-up matches: patient 2 has none in the second batch.
+    batches = [[(1, 1, "af", None, D(2010, 5, 1), None, None, 0), (2, 2, "af", None, D(2011, 5, 1), None, None, 0)],
+               [(3, 1, "af", None, D(2009, 5, 1), None, None, 0)]]
+    schema = "obsid long, patid long, list_name string, category string, obsdate date, testvalue double, numunitid int, patient_group int"
+    assert schema.replace(",", "").split()[:-2:2] == MATCH_COLUMNS
+    for i, rows in enumerate(batches):
+        new, kept = take_in(spark.createDataFrame(rows, schema), str(tmp_path), i, "patient_group")
+    found = first_dates(kept, new, 7)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == len(re.findall(r"Exchange hashpartitioning\(patid#\d+L?, 7\)", plan)) == 2
+    assert [tuple(r) for r in found.collect()] == [(1, "af", D(2009, 5, 1), 2)]
+
+
 def test_monthly_hba1c_updates_past_months(spark):
     run = tempfile.mkdtemp(prefix="stream-")
     landing = os.path.join(run, "landing")
