@@ -170,7 +170,7 @@ def test_each_rule_for_the_type_of_diabetes(spark, data_root, monkeypatch):
         registration=spark.createDataFrame(people, "patid long, regstartdate date, yob int"),
         insulin_current_tablet=spark.createDataFrame(tablets, "patid long, current_oha int"))
     x = prepared(spark, os.path.join(data_root, "sf0.001"), **given)
-    monkeypatch.setattr(x, "stored", lambda name, build, **_: build())
+    monkeypatch.setattr(x, "stored", lambda name, build, **_: x.derived(name, build))
     problems = {r.patid: r.problem for r in cohort.type_assessment(x).collect()}
     final = {r.patid: r for r in cohort.diabetes_type(x).collect()}
     got = {name: (final[k].diabetes_type if k in final else None, problems[k]) for k, name in enumerate(TYPES)}
